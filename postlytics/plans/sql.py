@@ -54,16 +54,17 @@ CASE WHEN point IS NOT NULL
      ELSE false END
 """
 
-# Kept posts of the all-posts topic with their clean text.
-KEPT_POSTS_CTE = DECODED_POSTS_CTE + r""",
+# Kept posts of the all-posts topic with their clean text (needs posts).
+KEPT_CTE = r"""
 kept AS (
   SELECT *, regexp_replace(text, '[^\x00-\x7F]', '', 'g') AS clean
   FROM posts
   WHERE topic = 'posts_all' AND lang IN ('en') AND (""" + IN_REGION_SQL + r"""))
 """
 
-# Hashtag and mention pieces of kept posts, with their 0-based position.
-KEPT_TOKENS_CTE = KEPT_POSTS_CTE + r""",
+# Hashtag and mention pieces of kept posts, with their 0-based position
+# (needs kept).
+TOKENS_CTE = r"""
 pieces AS (
   SELECT record_id, ts, screen_name, place_id,
          unnest(string_split(clean, ' ')) AS token,
@@ -76,8 +77,9 @@ tokens AS (
     FROM pieces) WHERE kind IS NOT NULL)
 """
 
-# Lexicon polarity of decoded posts, in whole hundredths (h) and as a label.
-SCORED_POSTS_CTE = DECODED_POSTS_CTE + r""",
+# Lexicon polarity of decoded posts, in whole hundredths (h) and as a label
+# (needs posts).
+POLARITY_CTE = r"""
 wordlists AS (
   SELECT record_id, regexp_extract_all(lower(regexp_replace(text, '[^\x00-\x7F]', '', 'g')), '[a-z'']+') AS ws
   FROM posts),
@@ -101,3 +103,10 @@ polarity AS (
               ELSE 'neutral' END AS label
   FROM scored)
 """
+
+
+KEPT_POSTS_CTE = DECODED_POSTS_CTE + "," + KEPT_CTE
+KEPT_TOKENS_CTE = KEPT_POSTS_CTE + "," + TOKENS_CTE
+SCORED_POSTS_CTE = DECODED_POSTS_CTE + "," + POLARITY_CTE
+SCORED_KEPT_CTE = DECODED_POSTS_CTE + "," + POLARITY_CTE + "," + KEPT_CTE
+SCORED_TOKENS_CTE = SCORED_KEPT_CTE + "," + TOKENS_CTE
