@@ -61,7 +61,7 @@ def to_utc(value: datetime | str) -> datetime:
 
 
 def build_session(master: str = "local[*]", app: str = "postlytics",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume (UTC, AQE, no web UI)."""
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -72,39 +72,52 @@ def build_session(master: str = "local[*]", app: str = "postlytics",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir is not None:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Spark can reach."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
 
-    The directory comes from ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a private temporary folder, which is then
-    registered as the checkpoint directory; on a cluster the setting is
-    required, because a machine-local folder would not survive losing the
-    machine.
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and job state.
+
+    It is ``spark.checkpoint.dir``, or the checkpoint directory already set
+    on the context. Only a local session without either gets a private
+    temporary folder; on a cluster the setting is required, because a
+    machine-local folder would not survive losing the machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="postlytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, under the shared folder."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        shared_dir(spark, "init")
-        return
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root.rstrip("/") + "/rdd")
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 2)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    root = tempfile.mkdtemp(prefix="postlytics-")
     sc.setCheckpointDir(os.path.join(root, "rdd"))
+    return root
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder path under the shared root."""
+    return shared_root(spark).rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"

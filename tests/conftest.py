@@ -20,11 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "postlytics-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="postlytics-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    root = tempfile.mkdtemp(prefix="postlytics-tests-")
+    session = build_session("local[4]", "postlytics-tests", shuffle_partitions=4, checkpoint_dir=root)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
