@@ -211,12 +211,12 @@ FROM counts QUALIFY rank <= 10
 """
 
 
-def token_counts_report(spark: SparkSession, base: str) -> DataFrame:
+def token_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running totals of every hashtag and mention over the whole log."""
     return token_counts(kept_occurrences(spark, base, None, keep=("record_id",)))
 
 
-TOKEN_COUNTS_SQL = "WITH " + KEPT_TOKENS_CTE + """
+TOKEN_TOTALS_SQL = "WITH " + KEPT_TOKENS_CTE + """
 SELECT kind, token, count(*) AS n FROM tokens GROUP BY kind, token
 """
 
