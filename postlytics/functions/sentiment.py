@@ -54,28 +54,44 @@ def label_from_polarity(p: Column) -> Column:
             .otherwise(NEUTRAL))
 
 
+def lookup(table: Column, word: Column) -> Column:
+    """Value of ``word`` in a hashed lookup table (an array of maps indexed
+    by ``pmod(hash(word), size)``), or null when absent."""
+    bucket = F.pmod(F.hash(word), F.size(table))
+    return F.try_element_at(F.get(table, bucket), word)
+
+
 def hit_values(word_list: Column, lexicon: Column, modifiers: Column) -> Column:
     """One clamped hit value per word (null for words outside the lexicon).
 
-    ``lexicon`` and ``modifiers`` are map columns word -> int.
+    ``lexicon`` and ``modifiers`` are hashed lookup tables word -> int.
     """
     previous = F.concat(F.array(F.lit(None).cast("string")), word_list)
 
     def hit(word: Column, prev: Column) -> Column:
-        score = F.try_element_at(lexicon, word)
-        factor = F.coalesce(F.try_element_at(modifiers, prev), F.lit(NO_MODIFIER))
+        score = lookup(lexicon, word)
+        factor = F.coalesce(lookup(modifiers, prev), F.lit(NO_MODIFIER))
         raw = score.cast("long") * factor.cast("long")
         return F.when(score.isNotNull(), F.least(F.greatest(raw, F.lit(-HIT_LIMIT)), F.lit(HIT_LIMIT)))
 
     return F.zip_with(word_list, previous, hit)
 
 
-def polarity_hundredths(clean: Column, lexicon: Column, modifiers: Column) -> Column:
-    """Polarity in whole hundredths of clean text, from map columns."""
-    hits = F.filter(hit_values(words(clean), lexicon, modifiers), lambda x: x.isNotNull())
+def sentiment_hits(clean: Column, lexicon: Column, modifiers: Column) -> Column:
+    """The clamped hit values of clean text, from hashed lookup tables."""
+    return F.array_compact(hit_values(words(clean), lexicon, modifiers))
+
+
+def hundredths_of_hits(hits: Column) -> Column:
+    """Polarity in whole hundredths from an array of hit values."""
     total = F.aggregate(hits, F.lit(0).cast("long"), lambda acc, x: acc + x)
     return rounded_mean_hundredths(total, F.size(hits), 100)
 
 
+def polarity_hundredths(clean: Column, lexicon: Column, modifiers: Column) -> Column:
+    """Polarity in whole hundredths of clean text, from hashed lookup tables."""
+    return hundredths_of_hits(sentiment_hits(clean, lexicon, modifiers))
+
+
 def hundredths_to_polarity(h: Column) -> Column:
     return (h / F.lit(100.0)).cast("double")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.sentiment import (
-    HIT_LIMIT, NO_MODIFIER, hundredths_to_polarity, label_from_hundredths,
-    polarity_hundredths, rounded_mean_hundredths,
+    HIT_LIMIT, NO_MODIFIER, hundredths_of_hits, hundredths_to_polarity, label_from_hundredths,
+    rounded_mean_hundredths, sentiment_hits,
 )
 from postlytics.functions.text import words
 
@@ -29,12 +29,34 @@ def _as_map(table: DataFrame, key: str, value: str, limit: int) -> Column | None
     n = table.count()
     if n > limit:
         return None
-    rows = table.select(key, value).collect()
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    keys = [r[0] for r in rows]
-    values = [int(r[1]) for r in rows]
-    return F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(values).cast("array<int>"))
+    rows = table.select(key, value, bucket_of(F.col(key), buckets_for(n)).alias("_b")).collect()
+    return hashed_lookup_table(rows, buckets_for(n))
+
+
+def buckets_for(entries: int) -> int:
+    """Number of hash buckets: a power of two at least the entry count."""
+    b = 1
+    while b < max(entries, 1):
+        b *= 2
+    return b
+
+
+def bucket_of(word: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(buckets))
+
+
+def hashed_lookup_table(rows, buckets: int) -> Column:
+    """A constant hash table: an array of small maps indexed by the word's
+    hash bucket. Spark looks keys up in a map by scanning them, so one map
+    of the whole lexicon would cost a scan per word; with a bucket index
+    each lookup compares against about one key."""
+    per_bucket: list[list[tuple[str, int]]] = [[] for _ in range(buckets)]
+    for word, val, bucket in rows:
+        per_bucket[bucket].append((word, int(val)))
+    maps = [F.map_from_arrays(F.lit([w for w, _ in entries]).cast("array<string>"),
+                              F.lit([v for _, v in entries]).cast("array<int>"))
+            for entries in per_bucket]
+    return F.array(*maps)
 
 
 def lexicon_maps(lexicon: DataFrame, modifiers: DataFrame,
@@ -51,8 +73,10 @@ def lexicon_maps(lexicon: DataFrame, modifiers: DataFrame,
 
 
 def score_with_maps(posts: DataFrame, lex: Column, mods: Column, clean: str = "clean") -> DataFrame:
-    h = polarity_hundredths(F.col(clean), lex, mods)
-    return (posts.withColumn("_h", h)
+    # The hit array is its own column so the optimizer computes it once
+    # rather than once per use in the rounding formula.
+    return (posts.withColumn("_hits", sentiment_hits(F.col(clean), lex, mods))
+            .withColumn("_h", hundredths_of_hits(F.col("_hits"))).drop("_hits")
             .withColumn("polarity", hundredths_to_polarity(F.col("_h")))
             .withColumn("label", label_from_hundredths(F.col("_h")))
             .drop("_h"))

@@ -85,7 +85,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     null) and deleted_id (an integer ``delete.status.id``).
     """
     j = F.col("_j")
-    parsed = records.withColumn("_j", parse_payload(F.col("value")))
+    # The parse is the costly step, so it runs exactly once per record: it
+    # sits in a one-row generator, which keeps the optimizer from inlining
+    # it into every filter that reads a parsed field.
+    parsed = records.select("*", F.explode(F.array(parse_payload(F.col("value")))).alias("_j"))
     text = _string_variant(j["text"])
     screen_name = _string_variant(j["user"]["screen_name"])
     post_id = j["id"]
