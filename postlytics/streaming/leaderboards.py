@@ -4,16 +4,20 @@ Design (panes, after "No Pane, No Gain", Li et al., SIGMOD Record 2005):
 
 1. Redelivered copies are dropped by a watermarked streaming deduplication
    keyed by record_id; its state lives in the query checkpoint.
-2. Each micro-batch is decoded, kept, enriched and tokenised once; the
-   batch is persisted so both leaderboards reuse it.
-3. The batch's occurrence counts per 2-second pane, kind and token are
-   written to ``panes/batch_id=N``, and its newest arrival time to
-   ``clock/batch_id=N``. Both writes are idempotent per batch.
-4. The snapshot sums the panes inside [as_of - 24 h, as_of), where as_of
-   is the end of the pane holding the newest arrival seen, takes the top
-   ``n`` per kind and writes ``snapshots/<kind>/batch_id=N``. A kind whose
-   window is empty publishes nothing, so readers keep the previous
-   snapshot. Panes older than the window are never read again.
+2. Each micro-batch is parsed once. Every record adds one arrival to the
+   2-second pane of its ts, and every hashtag or mention of a kept post adds
+   one occurrence to that pane; a single aggregate writes these counts to
+   ``panes/batch_id=N``. The write is idempotent per batch, so a replayed
+   batch rewrites its own folder.
+3. as_of is the end of the pane holding the newest arrival seen. The
+   snapshot sums the panes inside [as_of - 24 h, as_of), takes the top
+   ``n`` per kind and writes ``snapshots/batch_id=N/kind=<kind>``. A kind
+   whose window is empty gets no folder, so readers keep its previous
+   snapshot.
+4. Every ``compact_every`` batches the panes still inside the window are
+   rewritten into ``compacted/upto=N``. A snapshot reads that folder plus
+   the batch folders after it, by explicit path, so the work per batch is
+   bounded by the window's panes, never by the number of batches run.
 
 A record arriving late still counts while its pane lies in the window,
 because panes are keyed by the record's own arrival time, not the batch.
@@ -22,39 +26,62 @@ because panes are keyed by the record's own arrival time, not the batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import Column, DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.config import (
     DEFAULT_LANGUAGES, DEFAULT_PANE_SECONDS, DEFAULT_REGION, DEFAULT_TOP_N, DEFAULT_WINDOW_SECONDS, TOPIC_ALL,
-    Region,
+    Region, _hadoop_path, path_exists,
 )
-from postlytics.functions.text import HASHTAG, MENTION
+from postlytics.functions.text import HASHTAG, MENTION, clean_text, pieces, token_kind
 from postlytics.operators.leaderboard import top_n_per_group
-from postlytics.operators.posts import kept, posts_of, with_clean_text, with_place_centre
+from postlytics.operators.posts import keep_rule, posts_of, with_clean_text, with_place_centre
 from postlytics.operators.sentiment import score_with_maps
-from postlytics.operators.tokens import occurrences, pane_counts
+from postlytics.operators.tokens import pane_start
+from postlytics.plans.frames import spread
+from postlytics.sources.payload import parse_records
 from postlytics.streaming.preview import PreviewSink
 from postlytics.streaming.sources import record_stream, unique_records
-from postlytics.streaming.store import complete_batches, latest, write_batch
+from postlytics.streaming.store import batch_path, complete_batches, write_batch
 
 SNAPSHOT_SCHEMA = "as_of timestamp, rank int, token string, n bigint"
 PANE_SCHEMA = "pane_start timestamp, kind string, token string, n bigint"
-CLOCK_SCHEMA = "max_ts timestamp"
+ARRIVAL = "_arrival"
 
 
 def enrich_batch(batch: DataFrame, region: Region, languages: Sequence[str],
                  scores: tuple[Column, Column] | None) -> DataFrame:
     """Kept posts of one batch with clean text, place centre and, when
     lexicon maps are given, polarity and label."""
-    posts = with_place_centre(with_clean_text(kept(posts_of(batch, TOPIC_ALL), region, languages)))
+    posts = with_place_centre(with_clean_text(posts_of(batch, TOPIC_ALL).where(keep_rule(region, languages))))
     posts = posts.select("record_id", "post_id", "ts", "screen_name", "lat", "lon", "clean")
     if scores is not None:
         posts = score_with_maps(posts, scores[0], scores[1])
     return posts
 
 
+def batch_pane_counts(batch: DataFrame, kinds: Sequence[str], pane_seconds: int,
+                      region: Region, languages: Sequence[str]) -> DataFrame:
+    """Arrivals and token occurrences per pane of one batch, in one pass.
+
+    Each record contributes an arrival entry and, when it is a kept post,
+    one entry per hashtag or mention piece of its clean text.
+    """
+    parsed = parse_records(batch.where(F.col("topic") == TOPIC_ALL))
+    keep = F.col("is_post") & keep_rule(region, languages)
+    clean = clean_text(F.col("text"))
+    tokens = F.filter(F.transform(pieces(clean), lambda p: F.struct(token_kind(p).alias("kind"), p.alias("token"))),
+                      lambda e: e["kind"].isin(*kinds))
+    empty = F.array().cast("array<struct<kind:string,token:string>>")
+    entries = F.concat(F.array(F.struct(F.lit(ARRIVAL).alias("kind"), F.lit("").alias("token"))),
+                       F.when(keep, tokens).otherwise(empty))
+    rows = parsed.select(pane_start(F.col("ts"), pane_seconds).alias("pane_start"), F.explode(entries).alias("e"))
+    return rows.groupBy("pane_start", "e.kind", "e.token").agg(F.count(F.lit(1)).alias("n")).select(
+        "pane_start", "kind", "token", "n")
+
+
 class LeaderboardProcessor:
     """The ``foreachBatch`` body of the live leaderboards."""
 
@@ -62,7 +89,7 @@ class LeaderboardProcessor:
                  n: int = DEFAULT_TOP_N, pane_seconds: int = DEFAULT_PANE_SECONDS,
                  window_seconds: int = DEFAULT_WINDOW_SECONDS, region: Region = DEFAULT_REGION,
                  languages: Sequence[str] = DEFAULT_LANGUAGES, scores: tuple[Column, Column] | None = None,
-                 preview: PreviewSink | None = None):
+                 preview: PreviewSink | None = None, compact_every: int = 30):
         self.state_dir = state_dir.rstrip("/")
         self.kinds = tuple(kinds)
         self.n = n
@@ -72,61 +99,141 @@ class LeaderboardProcessor:
         self.languages = tuple(languages)
         self.scores = scores
         self.preview = preview
+        self.compact_every = compact_every
+        self._newest_us: int | None = None
+        self._clock_batch: int | None = None
 
     @property
     def panes_root(self) -> str:
         return f"{self.state_dir}/panes"
 
     @property
-    def clock_root(self) -> str:
-        return f"{self.state_dir}/clock"
+    def compacted_root(self) -> str:
+        return f"{self.state_dir}/compacted"
 
-    def snapshot_root(self, kind: str) -> str:
-        return f"{self.state_dir}/snapshots/{kind}"
+    @property
+    def snapshots_root(self) -> str:
+        return f"{self.state_dir}/snapshots"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.agg(F.max("ts").alias("max_ts")), self.clock_root, batch_id)
-            enriched = enrich_batch(batch, self.region, self.languages, self.scores).persist()
-            try:
-                if self.preview is not None:
-                    self.preview.show("enriched", enriched, batch_id)
-                occ = occurrences(enriched, keep=("record_id", "ts")).where(F.col("kind").isin(*self.kinds))
-                write_batch(pane_counts(occ, self.pane_seconds).select("pane_start", "kind", "token", "n"),
-                            self.panes_root, batch_id)
-            finally:
-                enriched.unpersist()
-        finally:
+        spark = batch.sparkSession
+        batch = spread(batch)
+        if self.preview is not None:
+            batch = batch.persist()
+            batch.count()
+            self.preview.show("enriched", enrich_batch(batch, self.region, self.languages, self.scores), batch_id)
+        # The newest arrival of the batch is observed while the pane counts
+        # are written, so the clock costs no job of its own.
+        clock = Observation(f"clock-{batch_id}")
+        observed = batch.observe(clock, F.max(F.unix_micros("ts")).alias("newest"))
+        counts = batch_pane_counts(observed, self.kinds, self.pane_seconds, self.region, self.languages)
+        write_batch(counts, self.panes_root, batch_id)
+        if self.preview is not None:
             batch.unpersist()
-        self.publish(batch.sparkSession, batch_id)
+        newest = clock.get.get("newest")
+        self._advance_clock(spark, batch_id, newest)
+        if newest is not None:
+            # Without new arrivals as_of and every count stay as they were,
+            # so the published snapshot is still current.
+            self.publish(spark, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
 
-    def publish(self, spark: SparkSession, batch_id: int) -> None:
-        """Write one complete snapshot per kind from panes of batches <= batch_id."""
-        clock = spark.read.schema(CLOCK_SCHEMA + ", batch_id int").parquet(self.clock_root)
-        newest = clock.where(F.col("batch_id") <= batch_id).agg(F.max(F.unix_micros("max_ts"))).first()[0]
-        if newest is None:
-            return
+    # -- the clock ---------------------------------------------------------
+
+    def _advance_clock(self, spark: SparkSession, batch_id: int, batch_newest_us: int | None) -> None:
+        """Start of the pane holding the newest arrival over batches <=
+        batch_id. Kept in memory; after a restart it is rebuilt once from
+        the arrival rows of the stored panes."""
         pane_us = self.pane_seconds * 1_000_000
-        as_of_us = newest - newest % pane_us + pane_us
+        if self._clock_batch != batch_id - 1:
+            paths = self._pane_paths(spark, batch_id - 1, all_batches=True)
+            self._newest_us = self._read(spark, paths).where(F.col("kind") == ARRIVAL).agg(
+                F.max(F.unix_micros("pane_start"))).first()[0]
+        if batch_newest_us is not None:
+            pane = batch_newest_us - batch_newest_us % pane_us
+            self._newest_us = pane if self._newest_us is None else max(self._newest_us, pane)
+        self._clock_batch = batch_id
+
+    # -- reading the pane store --------------------------------------------
+
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        if not paths:
+            return spark.createDataFrame([], PANE_SCHEMA)
+        return spark.read.schema(PANE_SCHEMA).parquet(*paths)
+
+    def _compaction(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Newest complete compaction covering batches <= batch_id."""
+        if not path_exists(spark, self.compacted_root):
+            return None
+        p, fs = _hadoop_path(spark, self.compacted_root)
+        best = None
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                upto = int(name.split("=", 1)[1])
+                if upto <= batch_id and (best is None or upto > best):
+                    best = upto
+        return best
+
+    def _pane_paths(self, spark: SparkSession, batch_id: int, all_batches: bool = False) -> list[str]:
+        """The newest compaction plus the batch folders written after it.
+
+        Batch ids are consecutive, so the folders are named, not listed.
+        Only after a restart (``all_batches``) is the whole store listed,
+        once, to rebuild the clock.
+        """
+        if all_batches:
+            return [batch_path(self.panes_root, b) for b in complete_batches(spark, self.panes_root)
+                    if b <= batch_id]
+        upto = self._compaction(spark, batch_id)
+        first = 0 if upto is None else upto + 1
+        paths = [] if upto is None else [f"{self.compacted_root}/upto={upto}"]
+        for b in range(first, batch_id + 1):
+            path = batch_path(self.panes_root, b)
+            if path_exists(spark, path + "/_SUCCESS"):
+                paths.append(path)
+        return paths
+
+    def _window(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, Column] | None:
+        if self._newest_us is None:
+            return None
+        pane_us = self.pane_seconds * 1_000_000
+        as_of_us = self._newest_us + pane_us
         as_of = F.timestamp_micros(F.lit(as_of_us))
         start = F.timestamp_micros(F.lit(as_of_us - self.window_seconds * 1_000_000))
-        panes = spark.read.schema(PANE_SCHEMA + ", batch_id int").parquet(self.panes_root)
-        window = panes.where((F.col("batch_id") <= batch_id) & (F.col("pane_start") >= start)
-                             & (F.col("pane_start") < as_of))
-        counts = window.groupBy("kind", "token").agg(F.sum("n").alias("n"))
-        boards = top_n_per_group(counts, ["kind"], self.n).select(
-            "kind", as_of.alias("as_of"), "rank", "token", "n").persist()
-        try:
+        panes = self._read(spark, self._pane_paths(spark, batch_id))
+        return panes.where((F.col("pane_start") >= start) & (F.col("pane_start") < as_of)), as_of
+
+    # -- publishing and compaction -----------------------------------------
+
+    def publish(self, spark: SparkSession, batch_id: int) -> None:
+        """Write one complete snapshot of every non-empty kind."""
+        window = self._window(spark, batch_id)
+        if window is None:
+            return
+        panes, as_of = window
+        counts = panes.where(F.col("kind").isin(*self.kinds)).groupBy("kind", "token").agg(F.sum("n").alias("n"))
+        boards = top_n_per_group(counts, ["kind"], self.n).select("kind", as_of.alias("as_of"), "rank", "token", "n")
+        (boards.repartition(1).write.mode("overwrite").partitionBy("kind")
+         .parquet(batch_path(self.snapshots_root, batch_id)))
+        if self.preview is not None:
             for kind in self.kinds:
-                board = boards.where(F.col("kind") == kind).drop("kind").coalesce(1)
-                if board.isEmpty():
-                    continue
-                write_batch(board, self.snapshot_root(kind), batch_id)
-                if self.preview is not None:
-                    self.preview.show(f"{kind}_leaderboard", board, batch_id, order=["rank"])
-        finally:
-            boards.unpersist()
+                board = current_leaderboard(spark, self.state_dir, kind)
+                self.preview.show(f"{kind}_leaderboard", board, batch_id, order=["rank"])
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Rewrite the panes still inside the window (and the newest arrival)
+        into ``compacted/upto=batch_id``."""
+        window = self._window(spark, batch_id)
+        if window is None:
+            return
+        panes, _ = window
+        newest = F.timestamp_micros(F.lit(self._newest_us))
+        clock = self._read(spark, self._pane_paths(spark, batch_id)).where(
+            (F.col("kind") == ARRIVAL) & (F.col("pane_start") == newest))
+        merged = panes.unionByName(clock).groupBy("pane_start", "kind", "token").agg(F.sum("n").alias("n"))
+        merged.write.mode("overwrite").parquet(f"{self.compacted_root}/upto={batch_id}")
 
 
 def start_live_leaderboards(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
@@ -145,8 +252,9 @@ def start_live_leaderboards(spark: SparkSession, source: str, state_dir: str, ch
 
 def current_leaderboard(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     """The newest published snapshot of one kind: as_of, rank, token, n."""
-    return latest(spark, f"{state_dir.rstrip('/')}/snapshots/{kind}", SNAPSHOT_SCHEMA)
-
-
-def published_batches(spark: SparkSession, state_dir: str, kind: str) -> list[int]:
-    return complete_batches(spark, f"{state_dir.rstrip('/')}/snapshots/{kind}")
+    root = f"{state_dir.rstrip('/')}/snapshots"
+    for b in reversed(complete_batches(spark, root)):
+        path = f"{batch_path(root, b)}/kind={kind}"
+        if path_exists(spark, path):
+            return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA)
