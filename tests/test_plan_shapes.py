@@ -14,8 +14,8 @@ def _plan(df) -> str:
 
 def test_window_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(leaderboards.trending_hashtags(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(topic), IsNotNull(ts), EqualTo(topic,posts_all)" in plan \
-        or ("GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan)
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed and "EqualTo(topic,posts_all)" in pushed
 
 
 @pytest.mark.parametrize("plan", [posts.decode_posts, leaderboards.trending_hashtags, leaderboards.token_totals,
