@@ -13,13 +13,12 @@ def consensus(labels: DataFrame) -> DataFrame:
     (post_id, annotator) rows count once. ``label`` is the most frequent
     label, or null when two or more labels tie for most frequent.
 
-    All three aggregations are keyed by post_id first, so one shuffle on
-    post_id serves them all; a post has only a handful of annotators.
+    Each step aggregates partially before its shuffle, so repeated exports
+    collapse map-side.
     """
     clean = (labels.where(F.col("label").isNotNull())
              .select("post_id", "annotator", F.lower(F.trim("label")).alias("label")))
-    per_annotator = (clean.repartition("post_id")
-                     .groupBy("post_id", "annotator").agg(F.first("label").alias("label")))
+    per_annotator = clean.groupBy("post_id", "annotator").agg(F.first("label").alias("label"))
     per_label = per_annotator.groupBy("post_id", "label").agg(F.count(F.lit(1)).alias("v"))
     per_post = per_label.groupBy("post_id").agg(
         F.sum("v").alias("annotators"),

@@ -60,10 +60,12 @@ WHERE json_exists(j, '$.coordinates') AND json_type(j, '$.coordinates') <> 'NULL
 
 def _first_record_per_post(df: DataFrame) -> DataFrame:
     """One row per post_id: its earliest record (ties by record_id) and the
-    number of distinct records. Repartitioning by post_id first lets both
-    aggregations reuse one shuffle; a post has only a few records."""
-    per_record = (df.repartition("post_id")
-                  .groupBy("post_id", "record_id").agg(F.min("ts").alias("ts")))
+    number of distinct records.
+
+    Both steps aggregate partially before their shuffle, so copies and
+    resends of one post collapse map-side even if one post had a large
+    share of all rows."""
+    per_record = df.groupBy("post_id", "record_id").agg(F.min("ts").alias("ts"))
     first = per_record.groupBy("post_id").agg(
         F.min(F.struct("ts", "record_id")).alias("_first"),
         F.count(F.lit(1)).alias("n_records"))
