@@ -13,6 +13,7 @@ def _plan(df) -> str:
 
 
 def test_window_filter_reaches_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = _plan(leaderboards.trending_hashtags(spark, sf0001))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed and "EqualTo(topic,posts_all)" in pushed
