@@ -114,3 +114,21 @@ def test_geometry(spark):
     assert out[3].kept and out[3].decision == "place_overlap"
     assert not out[4].kept and out[4].decision == "no_location"
     assert not out[7].kept and out[7].decision == "place_outside"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.text(max_size=40))
+def test_cleaning_is_idempotent_and_ascii(spark, text):
+    r = spark.createDataFrame([(text,)], "t string").select(
+        clean_text(F.col("t")).alias("once"), clean_text(clean_text(F.col("t"))).alias("twice")).first()
+    assert r.once == r.twice
+    assert all(ord(c) < 128 for c in r.once)
+
+
+def test_labels_are_monotonic(spark):
+    hundredths = list(range(-100, 101))
+    df = spark.createDataFrame([(h,) for h in hundredths], "h long")
+    order = ["very negative", "negative", "neutral", "positive", "very positive"]
+    labels = [r.label for r in df.orderBy("h").select(label_from_hundredths(F.col("h")).alias("label")).collect()]
+    ranks = [order.index(x) for x in labels]
+    assert ranks == sorted(ranks)

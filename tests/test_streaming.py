@@ -105,3 +105,29 @@ def test_raw_ingest_exactly_once(spark, folders, tmp_path):
     got = sorted(tuple(r) for r in read_raw_table(spark, state + "/raw").collect())
     expected = sorted({(r, t, utc(ts).replace(tzinfo=None), v) for f in FILES for r, t, ts, v in f})
     assert [(g[0], g[1], g[3]) for g in got] == [(e[0], e[1], e[3]) for e in expected]
+
+
+def test_result_does_not_depend_on_batch_boundaries(spark, folders, tmp_path):
+    root, tables, staged = folders
+    landing, state = str(tmp_path / "one"), str(tmp_path / "state-one")
+    write_post_log(landing, [row for i in range(len(FILES)) for row in _rows(i)], name="all")
+    start_live_leaderboards(spark, landing, state, state + "/_ck", available_now=True).awaitTermination()
+    from datetime import datetime, timezone
+    as_of = datetime.fromtimestamp(_newest_pane_end(tables), tz=timezone.utc)
+    live = [(r.rank, r.token, r.n) for r in current_leaderboard(spark, state, HASHTAG).orderBy("rank").collect()]
+    batch = [(r.rank, r.token, r.n) for r in trending_hashtags(spark, tables, as_of=as_of).orderBy("rank").collect()]
+    assert live == batch
+
+
+def test_replayed_batch_does_not_double_count(spark, folders, tmp_path):
+    from postlytics.streaming.leaderboards import LeaderboardProcessor
+    from postlytics.streaming.sources import RECORD_SCHEMA
+    root, tables, staged = folders
+    state = str(tmp_path / "replay")
+    batch = spark.createDataFrame(_rows(0) + _rows(1)[1:], RECORD_SCHEMA)
+    processor = LeaderboardProcessor(state)
+    processor(batch, 0)
+    first = sorted(tuple(r) for r in current_leaderboard(spark, state, HASHTAG).collect())
+    LeaderboardProcessor(state)(batch, 0)
+    again = sorted(tuple(r) for r in current_leaderboard(spark, state, HASHTAG).collect())
+    assert first == again and first
