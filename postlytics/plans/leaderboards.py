@@ -357,3 +357,66 @@ e AS (SELECT lower(screen_name) AS source, lower(regexp_extract(token, '^@([A-Za
       FROM tokens WHERE kind = 'mention')
 SELECT source, target, count(*) AS n FROM e WHERE target <> '' GROUP BY ALL
 """
+
+
+def hashtag_bursts(spark: SparkSession, base: str, as_of: datetime | str = DEFAULT_AS_OF,
+                   window_seconds: int = DEFAULT_WINDOW_SECONDS, ratio: float = 3.0,
+                   min_count: int = 5) -> DataFrame:
+    """Hashtags whose count in the last hour before ``as_of`` is at least
+    ``ratio`` times their mean hourly count over the ``window`` before that
+    hour, and at least ``min_count``: an early sign of a new trend.
+
+    Columns: token, n_last_hour, mean_hourly_before, ratio (null when the
+    hashtag did not occur before the hour). One scan, one aggregate.
+    """
+    stop = to_utc(as_of)
+    hour_start = stop - timedelta(hours=1)
+    start = hour_start - timedelta(seconds=window_seconds)
+    occ = kept_occurrences(spark, base, HASHTAG, start, stop, ("record_id", "ts"))
+    hours_before = window_seconds / 3600.0
+    counts = occ.groupBy("token").agg(
+        F.count(F.when(F.col("ts") >= ts_literal(hour_start), 1)).alias("n_last_hour"),
+        F.count(F.when(F.col("ts") < ts_literal(hour_start), 1)).alias("_before"))
+    mean = F.col("_before") / F.lit(hours_before)
+    return (counts.where((F.col("n_last_hour") >= min_count)
+                         & (F.col("n_last_hour") >= F.lit(ratio) * mean))
+            .select("token", "n_last_hour", mean.alias("mean_hourly_before"),
+                    F.when(F.col("_before") > 0, F.col("n_last_hour") / mean).alias("ratio")))
+
+
+HASHTAG_BURSTS_SQL = "WITH " + KEPT_TOKENS_CTE + """,
+c AS (SELECT token,
+             count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2026-03-08 23:00:00+00') AS n_last_hour,
+             count(*) FILTER (WHERE ts < TIMESTAMPTZ '2026-03-08 23:00:00+00') / 24.0 AS mean_hourly_before
+      FROM tokens
+      WHERE kind = 'hashtag' AND ts >= TIMESTAMPTZ '2026-03-07 23:00:00+00' AND ts < TIMESTAMPTZ '2026-03-09 00:00:00+00'
+      GROUP BY token)
+SELECT token, n_last_hour, mean_hourly_before,
+       CASE WHEN mean_hourly_before > 0 THEN n_last_hour / mean_hourly_before END AS ratio
+FROM c WHERE n_last_hour >= 5 AND n_last_hour >= 3.0 * mean_hourly_before
+"""
+
+
+def mention_reciprocity(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of accounts that mention each other, with the weight each way.
+
+    One row per unordered pair (account_a < account_b) with n_ab mentions of
+    b by a and n_ba mentions of a by b; self-mentions are left out. The
+    edge table is joined with itself on the reversed edge, an equi-join on
+    both accounts.
+    """
+    edges = mention_pairs(spark, base).where(F.col("source") != F.col("target"))
+    back = edges.select(F.col("source").alias("target"), F.col("target").alias("source"), F.col("n").alias("n_back"))
+    both = edges.join(back, ["source", "target"]).where(F.col("source") < F.col("target"))
+    return both.select(F.col("source").alias("account_a"), F.col("target").alias("account_b"),
+                       F.col("n").alias("n_ab"), F.col("n_back").alias("n_ba"))
+
+
+MENTION_RECIPROCITY_SQL = "WITH " + KEPT_TOKENS_CTE + """,
+e AS (SELECT lower(screen_name) AS source, lower(regexp_extract(token, '^@([A-Za-z0-9_]*)', 1)) AS target
+      FROM tokens WHERE kind = 'mention'),
+p AS (SELECT source, target, count(*) AS n FROM e WHERE target <> '' AND source <> target GROUP BY ALL)
+SELECT a.source AS account_a, a.target AS account_b, a.n AS n_ab, b.n AS n_ba
+FROM p a JOIN p b ON a.source = b.target AND a.target = b.source
+WHERE a.source < a.target
+"""

@@ -36,6 +36,7 @@ CASES = [
     (leaderboards.author_activity, leaderboards.AUTHOR_ACTIVITY_SQL),
     (leaderboards.hashtag_cooccurrence, leaderboards.HASHTAG_COOCCURRENCE_SQL),
     (leaderboards.mention_pairs, leaderboards.MENTION_PAIRS_SQL),
+    (leaderboards.mention_reciprocity, leaderboards.MENTION_RECIPROCITY_SQL),
     (sentiment.post_polarity, sentiment.POST_POLARITY_SQL),
     (sentiment.enrich_posts, sentiment.ENRICH_POSTS_SQL),
     (sentiment.sentiment_map, sentiment.SENTIMENT_MAP_SQL),

@@ -63,3 +63,21 @@ def test_hourly_series_matches_single_instants(spark, window_dir):
     rows = series.where("kind = 'hashtag' and as_of = timestamp'2024-01-02 00:00:00'").orderBy("rank").collect()
     single = L.trending_hashtags(spark, window_dir, as_of="2024-01-02 00:00:00").orderBy("rank").collect()
     assert [(r.token, r.n) for r in rows] == [(r.token, r.n) for r in single]
+
+
+def test_hashtag_bursts_on_built_log(spark, tmp_path):
+    folder = str(tmp_path / "bursts")
+    rows = []
+    rid = 0
+    # Made-up posts: #steady once an hour for a day, #burst only in the last hour.
+    for h in range(24):
+        rows.append((rid, "posts_all", utc("2026-03-07 23:30:00") + timedelta(hours=h), payload(rid, "#steady", point=IN_BOX)))
+        rid += 1
+    for m in range(6):
+        rows.append((rid, "posts_all", utc("2026-03-08 23:05:00") + timedelta(minutes=m), payload(rid, "#burst #steady", point=IN_BOX)))
+        rid += 1
+    write_post_log(folder, rows)
+    got = {r.token: (r.n_last_hour, r.ratio) for r in L.hashtag_bursts(spark, folder).collect()}
+    assert set(got) == {"#burst", "#steady"}
+    assert got["#burst"] == (6, None)
+    assert got["#steady"] == (6, 6.0)
