@@ -82,7 +82,7 @@ def build_session(master: str = "local[*]", app: str = "postlytics",
     return builder.getOrCreate()
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -90,7 +90,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Spark can reach."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 

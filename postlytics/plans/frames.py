@@ -13,21 +13,7 @@ from postlytics.config import (
 )
 from postlytics.operators.posts import kept, posts_of, with_clean_text
 from postlytics.sources.payload import parse_records
-from postlytics.sources.tables import post_log, read_table
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least as many tasks as there are cores.
-
-    Decoding JSON is the costly step of every job. A large input arrives in
-    many splits and is left alone; a table stored in a few large row groups
-    would otherwise be parsed by a handful of tasks while the rest idle, so
-    it is dealt round-robin to ``defaultParallelism`` partitions first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from postlytics.sources.tables import post_log, read_table, spread
 
 
 def landed(spark: SparkSession, base: str, topic: str | None = None,

@@ -17,26 +17,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.config import TOPIC_ALL, _hadoop_path, path_exists, to_utc, ts_literal
+from postlytics.config import TOPIC_ALL, to_utc, ts_literal
 from postlytics.operators.posts import one_per_record
 from postlytics.plans.frames import parsed
 from postlytics.plans.posts import _first_record_per_post, decode_posts, deleted_ids
 from postlytics.plans.frames import posts as decoded
+from postlytics.streaming.store import numbered_folders as _numbered
 from postlytics.streaming.store import write_batch
 
 
-def _numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    p, fs = _hadoop_path(spark, root)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def current_version(spark: SparkSession, root: str) -> int | None:
     versions = _numbered(spark, root, "version")
     return versions[-1] if versions else None

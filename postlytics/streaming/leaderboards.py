@@ -33,18 +33,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.config import (
     DEFAULT_LANGUAGES, DEFAULT_PANE_SECONDS, DEFAULT_REGION, DEFAULT_TOP_N, DEFAULT_WINDOW_SECONDS, TOPIC_ALL,
-    Region, _hadoop_path, path_exists,
+    Region, path_exists,
 )
 from postlytics.functions.text import HASHTAG, MENTION, clean_text, pieces, token_kind
 from postlytics.operators.leaderboard import top_n_per_group
 from postlytics.operators.posts import keep_rule, posts_of, with_clean_text, with_place_centre
 from postlytics.operators.sentiment import score_with_maps
 from postlytics.operators.tokens import pane_start
-from postlytics.plans.frames import spread
+from postlytics.sources.tables import spread
 from postlytics.sources.payload import parse_records
 from postlytics.streaming.preview import PreviewSink
 from postlytics.streaming.sources import record_stream, unique_records
-from postlytics.streaming.store import batch_path, complete_batches, write_batch
+from postlytics.streaming.store import batch_path, complete_batches, numbered_folders, write_batch
 
 SNAPSHOT_SCHEMA = "as_of timestamp, rank int, token string, n bigint"
 PANE_SCHEMA = "pane_start timestamp, kind string, token string, n bigint"
@@ -164,17 +164,8 @@ class LeaderboardProcessor:
 
     def _compaction(self, spark: SparkSession, batch_id: int) -> int | None:
         """Newest complete compaction covering batches <= batch_id."""
-        if not path_exists(spark, self.compacted_root):
-            return None
-        p, fs = _hadoop_path(spark, self.compacted_root)
-        best = None
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                upto = int(name.split("=", 1)[1])
-                if upto <= batch_id and (best is None or upto > best):
-                    best = upto
-        return best
+        done = [u for u in numbered_folders(spark, self.compacted_root, "upto") if u <= batch_id]
+        return done[-1] if done else None
 
     def _pane_paths(self, spark: SparkSession, batch_id: int, all_batches: bool = False) -> list[str]:
         """The newest compaction plus the batch folders written after it.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.config import _hadoop_path, path_exists
+from postlytics.config import hadoop_path, path_exists
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -22,20 +22,26 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def complete_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose folder has a ``_SUCCESS`` marker."""
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers N of the folders ``<root>/<prefix>=N`` that hold a
+    ``_SUCCESS`` marker, ascending."""
     if not path_exists(spark, root):
         return []
-    p, fs = _hadoop_path(spark, root)
+    p, fs = hadoop_path(spark, root)
     ids = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
+        if status.isDirectory() and name.startswith(prefix + "="):
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
+def complete_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids under ``root`` whose folder has a ``_SUCCESS`` marker."""
+    return numbered_folders(spark, root, "batch_id")
+
+
 def latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest complete batch folder under ``root`` (empty if none)."""
     ids = complete_batches(spark, root)
