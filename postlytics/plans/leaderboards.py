@@ -20,6 +20,7 @@ from postlytics.config import (
     DEFAULT_WEEK_START, DEFAULT_WINDOW_SECONDS, TOPIC_ALL, Region, to_utc, ts_literal,
 )
 from postlytics.functions.text import HASHTAG, MENTION, mention_target, pieces, token_kind
+from postlytics.functions.time import utc_day
 from postlytics.operators.leaderboard import leaderboard_arrays as pack_arrays
 from postlytics.operators.leaderboard import top_n, top_n_per_group
 from postlytics.operators.posts import one_per_record
@@ -142,7 +143,7 @@ FROM now FULL OUTER JOIN prev ON now.token = prev.token
 def daily_trending(spark: SparkSession, base: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top hashtags and mentions of each UTC calendar day."""
     occ = kept_occurrences(spark, base, None, keep=("record_id", "ts"))
-    counts = token_counts(occ.withColumn("day", F.to_date("ts")), by=("day",))
+    counts = token_counts(occ.withColumn("day", utc_day(F.col("ts"))), by=("day",))
     return top_n_per_group(counts, ["day", "kind"], n).select("day", "kind", "rank", "token", "n")
 
 

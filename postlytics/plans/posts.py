@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics.config import DEFAULT_REGION, TOPIC_ALL, TOPIC_GEO, Region
 from postlytics.functions.geo import region_decision
+from postlytics.functions.time import utc_day, utc_hour
 from postlytics.operators.posts import one_per_record, with_location
 from postlytics.plans.frames import kept_posts, parsed, posts
 from postlytics.plans.sql import DECODED_POSTS_CTE, IN_REGION_SQL, KEPT_POSTS_CTE
@@ -127,7 +128,7 @@ SELECT lang, count(*) AS posts FROM posts WHERE topic = 'posts_all' GROUP BY lan
 def geotag_share(spark: SparkSession, base: str) -> DataFrame:
     """Daily count of posts and of those with an exact point or a usable place."""
     p = posts(spark, base, TOPIC_ALL).select(
-        "record_id", F.to_date("ts").alias("day"),
+        "record_id", utc_day(F.col("ts")).alias("day"),
         F.col("point").isNotNull().cast("long").alias("_pt"),
         (F.coalesce(F.size("ring"), F.lit(0)) >= 4).cast("long").alias("_pl"))
     daily = one_per_record(p).groupBy("day").agg(
@@ -195,7 +196,7 @@ SELECT post_id, 'missing_all', geo_ts FROM per_post WHERE geo_ts IS NOT NULL AND
 def late_record_report(spark: SparkSession, base: str, late_seconds: int = 60) -> DataFrame:
     """Hourly arrival-delay profile of post records per topic."""
     p = posts(spark, base).where(F.col("created_at").isNotNull()).select(
-        "record_id", "topic", F.date_trunc("hour", "ts").alias("hour"),
+        "record_id", "topic", utc_hour(F.col("ts")).alias("hour"),
         ((F.unix_micros("ts") - F.unix_micros("created_at")) / F.lit(1e6)).alias("delay"))
     return one_per_record(p).groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("records"),

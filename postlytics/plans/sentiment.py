@@ -20,6 +20,7 @@ from postlytics.config import (
 from postlytics.functions.geo import grid_cell, point_in_region, point_lat, point_lon
 from postlytics.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, VERY_NEGATIVE, VERY_POSITIVE
 from postlytics.functions.text import HASHTAG, MENTION, pieces, token_kind
+from postlytics.functions.time import utc_day, utc_hour
 from postlytics.operators.posts import one_per_record, with_clean_text, with_location, with_place_centre
 from postlytics.operators.sentiment import mean_label, score
 from postlytics.plans.frames import kept_posts, lexicon, modifiers, posts, window_bounds
@@ -171,7 +172,7 @@ def _label_counts():
 
 def sentiment_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Hourly count, mean polarity and label counts of kept posts."""
-    k = kept_posts(spark, base).select("record_id", F.date_trunc("hour", "ts").alias("hour"), "clean")
+    k = kept_posts(spark, base).select("record_id", utc_hour(F.col("ts")).alias("hour"), "clean")
     rows = one_per_record(scored(spark, base, k).select("record_id", "hour", "polarity", "label"))
     return rows.groupBy("hour").agg(F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("mean_polarity"),
                                     *_label_counts())
@@ -260,7 +261,7 @@ FROM rounded
 def area_sentiment_hourly(spark: SparkSession, base: str, cell: str = "0.01") -> DataFrame:
     """Posts, mean polarity and positive/negative counts per hour and cell."""
     rows = one_per_record(_map_rows(spark, base).select("record_id", "ts", "lon", "lat", "polarity", "label"))
-    cells = _cells(rows, cell).withColumn("hour", F.date_trunc("hour", "ts"))
+    cells = _cells(rows, cell).withColumn("hour", utc_hour(F.col("ts")))
     return cells.groupBy("hour", "grid_x", "grid_y").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("mean_polarity"),
         F.count(F.when(F.col("label").isin(POSITIVE, VERY_POSITIVE), 1)).alias("positive"),
@@ -289,7 +290,7 @@ def polarity_quantiles(spark: SparkSession, base: str, quantiles: Sequence[float
     across tasks; with the default accuracy the rank error is at most
     1/10000 of the day's count.
     """
-    k = kept_posts(spark, base).select("record_id", F.to_date("ts").alias("day"), "clean")
+    k = kept_posts(spark, base).select("record_id", utc_day(F.col("ts")).alias("day"), "clean")
     rows = one_per_record(scored(spark, base, k).select("record_id", "day", "polarity"))
     qs = list(quantiles)
     per_day = rows.groupBy("day").agg(F.percentile_approx("polarity", qs, accuracy).alias("_v"))

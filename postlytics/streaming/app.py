@@ -90,7 +90,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
     parser.add_argument("--preview-rows", type=int, default=None, help="print this many rows per batch")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("postlytics-stream-app").getOrCreate()
+    spark = (SparkSession.builder.appName("postlytics-stream-app")
+             .config("spark.sql.session.timeZone", "UTC")
+             .config("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+             .getOrCreate())
     run_stream_app(spark, args.source, args.tables, args.state, trigger=args.trigger,
                    available_now=args.available_now, preview_rows=args.preview_rows)
     return 0
