@@ -131,3 +131,24 @@ def maintain_unique_posts(spark: SparkSession, base: str, state_root: str) -> in
     notices = read_parts(spark, f"{state}/notices", NOTICES_SCHEMA)
     unique = _first_record_per_post(all_records).join(notices, "post_id", "left_anti")
     return write_next_version(spark, unique, f"{state}/unique_posts")
+
+
+PANES_SCHEMA = "pane_start timestamp, kind string, token string, n bigint"
+
+
+def leaderboard_from_panes(spark: SparkSession, panes_root: str, kind: str, as_of: datetime | str,
+                           window_seconds: int = 86400, n: int = 10) -> DataFrame:
+    """A leaderboard computed from a stored pane table (the newest version
+    written by ``write_next_version(pane_token_counts(...))``) instead of
+    the raw log: panes inside [as_of - window, as_of) are summed, so any
+    instant on the pane grid is answered from pre-aggregated counts."""
+    from datetime import timedelta
+
+    from postlytics.operators.leaderboard import top_n
+    stop = to_utc(as_of)
+    start = stop - timedelta(seconds=window_seconds)
+    panes = read_current(spark, panes_root, PANES_SCHEMA)
+    window = panes.where((F.col("kind") == kind) & (F.col("pane_start") >= ts_literal(start))
+                         & (F.col("pane_start") < ts_literal(stop)))
+    counts = window.groupBy("token").agg(F.sum("n").alias("n"))
+    return top_n(counts, n).select(ts_literal(stop).alias("as_of"), "rank", "token", "n")

@@ -54,3 +54,13 @@ def test_notice_before_post_removes_it(spark, tmp_path):
     rows = {r.post_id: r for r in T.read_current(spark, state + "/unique_posts", T.UNIQUE_POSTS_SCHEMA).collect()}
     assert set(rows) == {8}
     assert rows[8].record_id == 4 and rows[8].n_records == 2
+
+
+def test_leaderboard_from_stored_panes(spark, sf001, tmp_path):
+    from postlytics.plans.leaderboards import pane_token_counts, top_influencers
+    root = str(tmp_path / "panes")
+    T.write_next_version(spark, pane_token_counts(spark, sf001), root)
+    for as_of in ("2026-03-09 00:00:00", "2026-03-05 13:00:00"):
+        stored = [tuple(r) for r in T.leaderboard_from_panes(spark, root, "mention", as_of).orderBy("rank").collect()]
+        direct = [tuple(r) for r in top_influencers(spark, sf001, as_of=as_of).orderBy("rank").collect()]
+        assert stored == direct and stored
