@@ -1,4 +1,4 @@
-"""The sentiment classifier: held-out accuracy and scoring contract."""
+"""The sentiment classifier: held-out accuracy and scoring rules."""
 
 from __future__ import annotations
 
