@@ -131,3 +131,18 @@ def test_replayed_batch_does_not_double_count(spark, folders, tmp_path):
     LeaderboardProcessor(state)(batch, 0)
     again = sorted(tuple(r) for r in current_leaderboard(spark, state, HASHTAG).collect())
     assert first == again and first
+
+
+def test_stream_app_publishes_all_outputs(spark, folders, tmp_path, capsys):
+    from postlytics.streaming.app import app_outputs, run_stream_app
+    from postlytics.streaming.preview import read_previews
+    root, tables, staged = folders
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "app")
+    for i in range(3):
+        _land(staged, landing, i)
+    run_stream_app(spark, landing, tables, state, available_now=True, max_files_per_trigger=1, preview_rows=10)
+    outputs = {r.output: r.rows for r in app_outputs(spark, state).collect()}
+    assert outputs == {"hashtag_leaderboard": 3, "mention_leaderboard": 1, "sentiment_feed": 3}
+    previews = {r.stream for r in read_previews(spark, state + "/previews").collect()}
+    assert previews == {"enriched", "hashtag_leaderboard", "mention_leaderboard", "sentiment"}
+    assert "-- enriched, batch 0" in capsys.readouterr().out
