@@ -58,13 +58,14 @@ def append_new(spark: SparkSession, df: DataFrame, root: str, key: Sequence[str]
     Running the same append twice adds nothing the second time. Returns the
     number of rows appended.
     """
+    parts = _numbered(spark, root, "part")
+    # The existing parts are listed here, before the new part is written, so
+    # the anti join never sees the rows it is appending.
     existing = read_parts(spark, root, schema).select(*key)
-    new = df.dropDuplicates(list(key)).join(existing, list(key), "left_anti").checkpoint()
-    n = new.count()
-    if n:
-        parts = _numbered(spark, root, "part")
-        new.write.mode("overwrite").parquet(f"{root.rstrip('/')}/part={(parts[-1] + 1) if parts else 0}")
-    return n
+    new = df.dropDuplicates(list(key)).join(existing, list(key), "left_anti")
+    path = f"{root.rstrip('/')}/part={(parts[-1] + 1) if parts else 0}"
+    new.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
 
 
 POSTS_SCHEMA = ("record_id bigint, topic string, ts timestamp, post_id bigint, created_at timestamp, lang string, "

@@ -1,13 +1,19 @@
 """The streaming application: both leaderboards and the sentiment feed.
 
+One streaming query reads the landing folder, drops redelivered copies
+once, and hands each micro-batch to both outputs: the batch is persisted,
+the leaderboards take its all-posts records and the feed its geotagged
+records, and the batch is released. Each output is written to a
+``batch_id=N`` folder with overwrite, so a replayed batch rewrites exactly
+what it wrote before.
+
 Run it with spark-submit on a cluster::
 
     spark-submit -m postlytics.streaming.app --source <landing folder> \
         --tables <folder of lexicon tables> --state <shared state folder>
 
-It starts two queries -- the leaderboards (one shared, tokenised batch for
-hashtags and mentions) and the sentiment feed -- and runs until stopped.
-Each keeps its checkpoint under the state folder and resumes from it.
+It runs until stopped and resumes from its checkpoint under the state
+folder.
 """
 
 from __future__ import annotations
@@ -22,46 +28,65 @@ from pyspark.sql.streaming import StreamingQuery
 from postlytics.functions.text import HASHTAG, MENTION
 from postlytics.operators.sentiment import lexicon_maps
 from postlytics.sources.tables import read_table
-from postlytics.streaming.feed import FEED_MESSAGE_SCHEMA, start_feed_preview, start_sentiment_feed
-from postlytics.streaming.leaderboards import current_leaderboard, start_live_leaderboards
+from postlytics.config import DEFAULT_WINDOW_SECONDS
+from postlytics.streaming.feed import FEED_MESSAGE_SCHEMA, feed_messages
+from postlytics.streaming.leaderboards import LeaderboardProcessor, current_leaderboard
 from postlytics.streaming.preview import PreviewSink
+from postlytics.streaming.sources import record_stream, unique_records
+from postlytics.streaming.store import write_batch
+
+
+class AppProcessor:
+    """The ``foreachBatch`` body of the application."""
+
+    def __init__(self, state_dir: str, scores, preview: PreviewSink | None = None):
+        state = state_dir.rstrip("/")
+        self.boards = LeaderboardProcessor(f"{state}/leaderboards", scores=scores, preview=preview)
+        self.feed_root = f"{state}/feed"
+        self.scores = scores
+        self.preview = preview
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.count()
+            self.boards(batch, batch_id)
+            messages = feed_messages(batch, self.scores)
+            write_batch(messages, self.feed_root, batch_id)
+            if self.preview is not None:
+                self.preview.show("sentiment", messages, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_stream_app(spark: SparkSession, source: str, tables: str, state_dir: str,
                      trigger: str = "2 seconds", available_now: bool = False,
                      max_files_per_trigger: int | None = None, preview_rows: int | None = None,
-                     fmt: str = "parquet") -> list[StreamingQuery]:
-    """Start the leaderboard and feed queries; returns them running."""
+                     fmt: str = "parquet") -> StreamingQuery:
+    """Start the application's streaming query and return it running."""
     state = state_dir.rstrip("/")
     lexicon = read_table(spark, tables, "sentiment_lexicon")
     modifiers = read_table(spark, tables, "sentiment_modifiers")
+    scores = lexicon_maps(lexicon, modifiers)
+    if scores is None:
+        raise ValueError("lexicon too large to score a stream; use the batch backfill")
     preview = PreviewSink(f"{state}/previews", preview_rows) if preview_rows else None
-    boards = start_live_leaderboards(
-        spark, source, f"{state}/leaderboards", f"{state}/checkpoints/leaderboards", trigger, available_now,
-        max_files_per_trigger, fmt, scores=lexicon_maps(lexicon, modifiers), preview=preview)
-    feed = start_sentiment_feed(
-        spark, source, lexicon, modifiers, f"{state}/feed", f"{state}/checkpoints/feed", trigger, available_now,
-        max_files_per_trigger, fmt)
-    queries = [boards, feed]
-    if preview is not None:
-        queries.append(start_feed_preview(
-            spark, source, lexicon, modifiers, preview, f"{state}/checkpoints/feed-preview", trigger,
-            available_now, max_files_per_trigger, fmt))
-    return queries
+    records = unique_records(record_stream(spark, source, None, max_files_per_trigger, fmt),
+                             f"{DEFAULT_WINDOW_SECONDS} seconds")
+    writer = (records.writeStream.foreachBatch(AppProcessor(state, scores, preview))
+              .option("checkpointLocation", f"{state}/checkpoints/app"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def run_stream_app(spark: SparkSession, source: str, tables: str, state_dir: str, **kwargs) -> None:
-    """Start the application and block until its queries stop.
+    """Start the application and block until it stops.
 
-    With ``available_now`` the queries process what has landed and stop;
-    otherwise they run until one of them fails or is stopped.
+    With ``available_now`` it processes what has landed and stops;
+    otherwise it runs until it fails or is stopped.
     """
-    queries = start_stream_app(spark, source, tables, state_dir, **kwargs)
-    if kwargs.get("available_now"):
-        for q in queries:
-            q.awaitTermination()
-        return
-    spark.streams.awaitAnyTermination()
+    query = start_stream_app(spark, source, tables, state_dir, **kwargs)
+    query.awaitTermination()
 
 
 def app_outputs(spark: SparkSession, state_dir: str) -> DataFrame:
