@@ -21,7 +21,7 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,
-             steps_per_job: int = 10) -> DataFrame:
+             steps_per_job: int = 20) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``edges``: src, dst, w (positive weights; one row per pair). Mass of

@@ -116,9 +116,10 @@ RECORDS_SCHEMA = "post_id bigint, record_id bigint, ts timestamp"
 NOTICES_SCHEMA = "post_id bigint"
 
 
-def maintain_unique_posts(spark: SparkSession, base: str, state_root: str) -> int:
+def maintain_unique_posts(spark: SparkSession, base: str, state_root: str, apply_notices: bool = True) -> int:
     """Merge the landed log's posts into a table of unique posts by post_id
-    and remove every post named by a delete notice, whenever it arrived.
+    and, with ``apply_notices``, remove every post named by a delete notice,
+    whenever it arrived.
 
     The post records and the notices are kept as append-only tables, so a
     notice that arrives before its post still removes it, and a record
@@ -130,7 +131,9 @@ def maintain_unique_posts(spark: SparkSession, base: str, state_root: str) -> in
     append_new(spark, deleted_ids(spark, base), f"{state}/notices", ["post_id"], NOTICES_SCHEMA)
     all_records = read_parts(spark, f"{state}/records", RECORDS_SCHEMA)
     notices = read_parts(spark, f"{state}/notices", NOTICES_SCHEMA)
-    unique = _first_record_per_post(all_records).join(notices, "post_id", "left_anti")
+    unique = _first_record_per_post(all_records)
+    if apply_notices:
+        unique = unique.join(notices, "post_id", "left_anti")
     return write_next_version(spark, unique, f"{state}/unique_posts")
 
 

@@ -54,6 +54,9 @@ def test_notice_before_post_removes_it(spark, tmp_path):
     rows = {r.post_id: r for r in T.read_current(spark, state + "/unique_posts", T.UNIQUE_POSTS_SCHEMA).collect()}
     assert set(rows) == {8}
     assert rows[8].record_id == 4 and rows[8].n_records == 2
+    T.maintain_unique_posts(spark, base2, state, apply_notices=False)
+    merged = {r.post_id for r in T.read_current(spark, state + "/unique_posts", T.UNIQUE_POSTS_SCHEMA).collect()}
+    assert merged == {7, 8}
 
 
 def test_leaderboard_from_stored_panes(spark, sf001, tmp_path):
