@@ -12,7 +12,8 @@ from postlytics.config import (
     DEFAULT_LANGUAGES, DEFAULT_REGION, DEFAULT_WINDOW_SECONDS, TOPIC_ALL, Region, to_utc, ts_literal,
 )
 from postlytics.operators.posts import kept, posts_of, with_clean_text
-from postlytics.sources.payload import parse_records
+from postlytics.sources.decoded import read_decoded_log, use_decoded
+from postlytics.sources.payload import decoded_posts, parse_records
 from postlytics.sources.tables import post_log, read_table, spread
 
 
@@ -35,8 +36,26 @@ def window_bounds(as_of: datetime | str, window_seconds: int = DEFAULT_WINDOW_SE
     return stop - timedelta(seconds=window_seconds), stop
 
 
+def _decoded(spark: SparkSession, base: str, topic: str | None, start: datetime | None,
+             stop: datetime | None) -> DataFrame:
+    """The decoded log with topic, day and time filters (partition pruning
+    on topic and day, row-group skipping on ts)."""
+    df = read_decoded_log(spark, base)
+    if topic is not None:
+        df = df.where(F.col("topic") == topic)
+    if start is not None:
+        df = df.where((F.col("day") >= F.lit(to_utc(start).date())) & (F.col("ts") >= ts_literal(start)))
+    if stop is not None:
+        df = df.where((F.col("day") <= F.lit(to_utc(stop).date())) & (F.col("ts") < ts_literal(stop)))
+    return df.drop("day")
+
+
 def parsed(spark: SparkSession, base: str, topic: str | None = None,
            start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
+    """Landed records with their parsed columns (see ``parse_records``),
+    from the decoded log when the session asks for it."""
+    if use_decoded(spark):
+        return _decoded(spark, base, topic, start, stop)
     return parse_records(landed(spark, base, topic, start, stop))
 
 
@@ -44,6 +63,8 @@ def posts(spark: SparkSession, base: str, topic: str | None = None,
           start: datetime | None = None, stop: datetime | None = None,
           extra: Sequence[str] = ()) -> DataFrame:
     """Decoded post rows (copies of a record not yet collapsed)."""
+    if use_decoded(spark):
+        return decoded_posts(_decoded(spark, base, topic, start, stop), list(extra))
     return posts_of(landed(spark, base, None, start, stop), topic, extra)
 
 
