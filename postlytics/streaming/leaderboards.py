@@ -89,7 +89,7 @@ class LeaderboardProcessor:
                  n: int = DEFAULT_TOP_N, pane_seconds: int = DEFAULT_PANE_SECONDS,
                  window_seconds: int = DEFAULT_WINDOW_SECONDS, region: Region = DEFAULT_REGION,
                  languages: Sequence[str] = DEFAULT_LANGUAGES, scores: tuple[Column, Column] | None = None,
-                 preview: PreviewSink | None = None, compact_every: int = 30):
+                 preview: PreviewSink | None = None, compact_every: int = 30, files_per_batch: int = 4):
         self.state_dir = state_dir.rstrip("/")
         self.kinds = tuple(kinds)
         self.n = n
@@ -100,6 +100,7 @@ class LeaderboardProcessor:
         self.scores = scores
         self.preview = preview
         self.compact_every = compact_every
+        self.files_per_batch = files_per_batch
         self._newest_us: int | None = None
         self._clock_batch: int | None = None
 
@@ -127,7 +128,9 @@ class LeaderboardProcessor:
         clock = Observation(f"clock-{batch_id}")
         observed = batch.observe(clock, F.max(F.unix_micros("ts")).alias("newest"))
         counts = batch_pane_counts(observed, self.kinds, self.pane_seconds, self.region, self.languages)
-        write_batch(counts, self.panes_root, batch_id)
+        # A batch's pane counts are small; a few files per batch keep the
+        # store from filling with tiny files at a 2-second trigger.
+        write_batch(counts.coalesce(self.files_per_batch), self.panes_root, batch_id)
         if self.preview is not None:
             batch.unpersist()
         newest = clock.get.get("newest")
