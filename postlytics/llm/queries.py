@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.llm.class_scores import score_texts
 from postlytics.llm.contamination import find_contamination, is_contaminated
+from postlytics.llm.line_quality import judge_quality
 from postlytics.llm.repeated_passages import remove_repeated_passages
+from postlytics.llm.secrets import KINDS, find_secrets
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -29,3 +32,33 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def line_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: quality counts, whether they reject it, and whether it is kept in the end."""
+    return judge_quality(_table(spark, base, "documents"), _table(spark, base, "labels"))
+
+
+def secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: the credentials in its text. Its source owns it; a source keeps one repository per language."""
+    docs = _table(spark, base, "documents").select(
+        "doc_id", "text", F.col("source").alias("owner"), F.concat_ws("/", "source", "lang").alias("repository"))
+    found = find_secrets(docs)
+
+    def spans(kinds):
+        chosen = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base_kinds = ["assign", "access", "hex"]
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base_kinds),
+        F.sha2(spans(base_kinds), 256).alias("base_sha256"), spans(list(KINDS)).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def class_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its log probability under the class model and under word counts; a tenth is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(_table(spark, base, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
