@@ -12,7 +12,8 @@ whole training text:
 3. Exchange clustering moves single units between classes as long as that
    makes the training text more likely.
 4. For scoring, frequent words have their counts at hand in every task. Other
-   words go to their bucket, which returns one sum for each document.
+   words go to their bucket, which returns sums for the documents of each
+   piece of the input; these meet the sums that the piece's task has made.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ BUCKET_BYTES = 16 << 20
 _HELD_WORDS = 1_500_000
 _END = np.uint64(0)  # a text's end, as a word
 
-_SUMS = "doc_id long, n_tokens long, n_known long, log_count double, log_class double"
+_SUMS = {"doc_id": np.int64, "n_tokens": np.int64, "n_known": np.float64, "log_count": np.float64, "log_class": np.float64}
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -49,7 +51,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     where ``training`` is true. A-Z count as a-z; each text has its words and
     one end. Returns doc_id, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (from word counts alone) and score. Null and
-    empty texts have only an end. Rows that repeat a doc_id add up. Without
+    empty texts have only an end. Repeated rows are scored each. Without
     training rows, every token is unknown. Words are told apart by 56 bits of
     their hash and 8 of their ending.
     """
@@ -63,14 +65,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     "word-counts")
     known = spark.sparkContext.broadcast(_frequent(counts))
     model = spark.sparkContext.broadcast(_model(learned, counts, known))
-    parts = (docs.mapInArrow(_score(buckets, known, model), "bucket long, packed binary").groupBy("bucket")
-             .cogroup(counts.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(_look_up, _SUMS))
+    parts = (docs.mapInArrow(_score(buckets, known, model), "bucket long, piece long, packed binary").groupBy("bucket")
+             .cogroup(counts.select("bucket", "keys", "counts").groupBy("bucket"))
+             .applyInArrow(_look_up, "piece long, packed binary, is_whole boolean"))
     total, distinct = known.value["tokens"], known.value["distinct"]
     each = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.sum("log_count") - F.sum("n_tokens") * each).alias("base_score"),
-        (F.sum("log_count") + F.sum("log_class")).alias("score"))
+    sums = parts.groupBy("piece").applyInArrow(
+        _finish, "doc_id long, n_tokens long, n_known long, log_count double, log_class double")
+    return sums.select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("log_count") - F.col("n_tokens") * each).alias("base_score"),
+        (F.col("log_count") + F.col("log_class")).alias("score"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -261,57 +266,71 @@ def exchange_clusters(follow: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
 
 def _score(buckets: int, known, model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = _task_number() << 32
         for batch in chunks(batches):
             keys, first = _tokens(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             doc = np.repeat(np.arange(len(ids)), np.diff(first))
             units, count = _units(keys, known.value)
             of = model.value["of"][units]
-            steps = model.value["log"][_previous(of) if len(of) else of, of]
+            steps = model.value["log"][_previous(of), of]
             steps[first[:-1]] = model.value["log"][model.value["of"][0], of[first[:-1]]]
             here = count > 0
             unknown_end = (keys == _END) & ~here  # without training rows
             logs = np.where(here | unknown_end, np.log10(count + SMOOTHING), 0)
-            sums = [np.bincount(doc, x, len(ids)) for x in (here, logs, steps)]
-            out = [(-1 - int(ids[0]) % (1 << 40), _packed(ids, np.diff(first), *sums))]
+            # Sums that need no bucket take a key of their own, below zero.
+            out = [(-1 - piece, _packed(ids, np.diff(first), *(np.bincount(doc, x, len(ids)) for x in (here, logs, steps))))]
             rare = np.flatnonzero(~here & ~unknown_end)
-            for bucket, at in _by_bucket(keys[rare], buckets):
-                out.append((bucket, _packed(keys[rare[at]], ids[doc[rare[at]]])))
-            yield pa.record_batch({"bucket": pa.array([b for b, _ in out], pa.int64()), "packed": pa.array([p for _, p in out], pa.binary())})
+            out += [(bucket, _packed(keys[rare[at]], doc[rare[at]])) for bucket, at in _by_bucket(keys[rare], buckets)]
+            yield pa.record_batch({"bucket": pa.array([b for b, _ in out], pa.int64()), "piece": np.full(len(out), piece),
+                                   "packed": pa.array([p for _, p in out], pa.binary())})
+            piece += 1
 
     return score
 
 
+def _task_number() -> int:
+    """Number of the partition that runs here, the same if the task runs again."""
+    return TaskContext.get().partitionId()
+
+
 def _packed(*columns: np.ndarray) -> bytes:
     return np.int64(len(columns[0])).tobytes() + pa.compress(b"".join(c.tobytes() for c in columns), codec="zstd", asbytes=True)
 
 
-def _unpacked(rows: list[bytes], kinds: list) -> list[np.ndarray]:
-    parts = []
-    for row in rows:
-        n = int(np.frombuffer(row, np.int64, 1)[0])
-        data = pa.decompress(row[8:], 8 * n * len(kinds), codec="zstd", asbytes=True)
-        parts.append([np.frombuffer(data, kind, n, 8 * n * i) for i, kind in enumerate(kinds)])
-    return [np.concatenate(x) for x in zip(*parts)]
+def _unpacked(row: bytes, kinds: list) -> list[np.ndarray]:
+    n = int(np.frombuffer(row, np.int64, 1)[0])
+    data = pa.decompress(row[8:], 8 * n * len(kinds), codec="zstd", asbytes=True)
+    return [np.frombuffer(data, kind, n, 8 * n * i) for i, kind in enumerate(kinds)]
 
 
 def _look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
-    """Sums for each document over its words of one bucket, or the sums that a task has made already."""
-    names = ["doc_id", "n_tokens", "n_known", "log_count", "log_class"]
-    kinds = [pa.int64()] * 3 + [pa.float64()] * 2
-    if not asked.num_rows:
-        return pa.table([pa.array([], k) for k in kinds], names)
+    """For each piece that asks, sums over the words of one bucket for its documents; whole sums pass through."""
+    whole = asked.num_rows > 0 and asked.column("bucket")[0].as_py() < 0
     rows = asked.column("packed").to_pylist()
-    if asked.column("bucket")[0].as_py() < 0:
-        found = _unpacked(rows, [np.int64, np.int64, np.float64, np.float64, np.float64])
-        return pa.table([pa.array(x.astype(k.to_pandas_dtype()), k) for x, k in zip(found, kinds)], names)
-    keys, ids = _unpacked(rows, [np.uint64, np.int64])
-    n = np.zeros(len(keys), np.int64)
-    if counts.num_rows:
-        words, seen = np.frombuffer(counts.column("keys")[0].as_py(), np.uint64), np.frombuffer(counts.column("counts")[0].as_py(), np.int64)
-        at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        n = np.where(words[at] == keys, seen[at], 0)
-    docs, place = np.unique(ids, return_inverse=True)
-    zero = np.zeros(len(docs))
-    columns = [docs, zero, np.bincount(place, n > 0, len(docs)), np.bincount(place, np.log10(n + SMOOTHING), len(docs)), zero]
-    return pa.table([pa.array(x.astype(k.to_pandas_dtype()), k) for x, k in zip(columns, kinds)], names)
+    if counts.num_rows and not whole:
+        words, seen = (np.frombuffer(counts.column(c)[0].as_py(), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64)))
+    for i, row in enumerate(rows if not whole else []):
+        keys, doc = _unpacked(row, [np.uint64, np.int64])
+        n = np.zeros(len(keys), np.int64)
+        if counts.num_rows:
+            at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+            n = np.where(words[at] == keys, seen[at], 0)
+        docs, place = np.unique(doc, return_inverse=True)
+        rows[i] = _packed(docs, np.bincount(place, n > 0, len(docs)), np.bincount(place, np.log10(n + SMOOTHING), len(docs)))
+    return pa.table({"piece": asked.column("piece").cast(pa.int64()), "packed": pa.array(rows, pa.binary()),
+                     "is_whole": pa.array([whole] * len(rows), pa.bool_())})
+
+
+def _finish(table: pa.Table) -> pa.Table:
+    """One row for each document of a piece."""
+    whole = table.column("is_whole").to_pylist()
+    rows = table.column("packed").to_pylist()
+    sums = dict(zip(_SUMS, _unpacked(rows[whole.index(True)], list(_SUMS.values()))))
+    known, logs = sums["n_known"].copy(), sums["log_count"].copy()
+    for is_whole, row in zip(whole, rows):
+        if not is_whole:
+            doc, n, log = _unpacked(row, [np.int64, np.float64, np.float64])
+            known[doc] += n
+            logs[doc] += log
+    return pa.table({**sums, "n_known": known.astype(np.int64), "log_count": logs})

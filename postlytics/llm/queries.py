@@ -45,14 +45,16 @@ def secrets(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "text", F.col("source").alias("owner"), F.concat_ws("/", "source", "lang").alias("repository"))
     found = find_secrets(docs)
 
+    def of(kinds):
+        return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
     def spans(kinds):
-        chosen = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.transform(of(kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = ["assign", "access", "hex"]
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in base_kinds),
+        *(F.size(of([k])).cast("long").alias(f"n_{k}") for k in base_kinds),
         F.sha2(spans(base_kinds), 256).alias("base_sha256"), spans(list(KINDS)).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
 
