@@ -5,14 +5,19 @@ Each takes a Spark session and the folder with the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.config import shared_dir
 from postlytics.llm.class_scores import score_texts
 from postlytics.llm.contamination import find_contamination, is_contaminated
 from postlytics.llm.line_quality import judge_quality
+from postlytics.llm.mixing import mix_sources
 from postlytics.llm.repeated_passages import remove_repeated_passages
 from postlytics.llm.secrets import KINDS, find_secrets
+from postlytics.llm.token_files import read_tokens, write_tokens
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -64,3 +69,20 @@ def class_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = score_texts(_table(spark, base, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its size, its source's size and target, and the words that the mix takes."""
+    return mix_sources(_table(spark, base, "documents")).drop("in_pass")
+
+
+def token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: where its token ids stand in the files written for all documents, and a checksum of them."""
+    return tokens_of(_table(spark, base, "documents"))
+
+
+def tokens_of(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the ids of all documents to new files in the shared folder and read them back."""
+    path = shared_dir(docs.sparkSession, "tokens")
+    write_tokens(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return read_tokens(docs.sparkSession, path, with_ids=False)
