@@ -26,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 _GOLDEN = (5 ** 0.5 - 1) / 2
 _CELLS = 4096
-_PART_ROWS = 20_000
+_PART_ROWS = 2_000
 _SLOT_PART = 4096
 
 

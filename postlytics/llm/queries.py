@@ -15,6 +15,7 @@ from postlytics.llm.class_scores import score_texts
 from postlytics.llm.contamination import find_contamination, is_contaminated
 from postlytics.llm.line_quality import judge_quality
 from postlytics.llm.mixing import mix_sources
+from postlytics.llm.near_duplicates import near_duplicate_classes
 from postlytics.llm.repeated_passages import remove_repeated_passages
 from postlytics.llm.secrets import KINDS, find_secrets
 from postlytics.llm.token_files import read_tokens, write_tokens
@@ -86,3 +87,8 @@ def tokens_of(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     path = shared_dir(docs.sparkSession, "tokens")
     write_tokens(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
     return read_tokens(docs.sparkSession, path, with_ids=False)
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: the class of near duplicates it belongs to, named by its smallest id."""
+    return near_duplicate_classes(_table(spark, base, "documents"))
