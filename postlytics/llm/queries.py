@@ -14,6 +14,7 @@ from postlytics.config import shared_dir
 from postlytics.llm.class_scores import score_texts
 from postlytics.llm.contamination import find_contamination, is_contaminated
 from postlytics.llm.line_quality import judge_quality
+from postlytics.llm.main_text import extract_main_text
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.near_duplicates import near_duplicate_classes
 from postlytics.llm.repeated_passages import remove_repeated_passages
@@ -92,3 +93,8 @@ def tokens_of(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Per document: the class of near duplicates it belongs to, named by its smallest id."""
     return near_duplicate_classes(_table(spark, base, "documents"))
+
+
+def main_text(spark: SparkSession, base: str) -> DataFrame:
+    """Per web page: its article as plain text."""
+    return extract_main_text(_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

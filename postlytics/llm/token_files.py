@@ -12,11 +12,13 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,10 @@ ROUNDS = 8
 MIN_PAIRS = 64
 MAX_RULES = 4096
 _SLOTS = 1 << 20
-_HELD_PIECES = 300_000
+_HELD = 300_000
+
+# How byte-level tokenizers cut a text into the pieces that they encode one by one.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 
 # A block of documents: where it stands, its documents, and its grammar. Symbols from base on are rules.
 FORMAT = ("shard long, block long, doc_ids array<long>, n_tokens array<long>, n_symbols array<long>, total long, "
@@ -190,45 +195,58 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         kind = json.loads(definition)
         before = kind.get("pre_tokenizer") or {}
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
                         and not kind.get("normalizer") and not kind.get("truncation") and not kind.get("padding"))
         special = [re.escape(t["content"]) for t in kind.get("added_tokens") or []]
-        self.unusual = re.compile("|".join([r"\s (?:\s|\Z)", *special]))
-        self.words = _Words(self.tokenizer)
+        self.special = re.compile("|".join(special)) if special else None
+        self.words = _Held(self._word)
+        self.pieces = _Held(self._piece)
+        # Byte-level models write each byte as a letter: visible Latin-1 characters as they are, others from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in plain]
+        self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word or self.unusual.search(text):
-            return self.whole(text)
+        if not self.by_word or _BLANKS.search(text) and _LONG_BLANKS.search(text) or self.special and self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
         first, *rest = text.split(" ")
-        if len(self.words) > _HELD_PIECES:
-            self.words.clear()
-        return self.whole(first) + b"".join(map(self.words.__getitem__, rest))
+        self.words.renew()
+        self.pieces.renew()
+        return self._pieces(first) + b"".join(map(self.words.__getitem__, rest))
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes() if text else b""
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        return self._pieces(" " + word)
 
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
-class _Words(dict):
-    """Ids of a word with the space before it."""
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize("".join(map(self.letters.__getitem__, piece.encode())))
+        return array("i", [t.id for t in tokens]).tobytes()
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.model = tokenizer.model
-        # Byte-level models write each byte as a letter: visible Latin-1 characters as they are, others from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
 
-    def __missing__(self, word: str) -> bytes:
-        stem = word[:-1] if word[-1:] in (".", ",") else word
-        if stem.isalpha():  # one piece for the letters, one for the mark
-            ids = self.piece(" " + stem) + (self.piece(word[-1]) if stem != word else [])
-        else:
-            ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, np.int32).tobytes()
-        return out
-
-    def piece(self, text: str) -> list[int]:
-        return [t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, text.encode())))]
+_BLANKS = re.compile(r" (?:\s|\Z)")
+_LONG_BLANKS = re.compile(r"\s (?:\s|\Z)")
+
+
+class _Held(dict):
+    """Results of a function by argument. Those not used for long are forgotten."""
+
+    def __init__(self, make):
+        self.make, self.older = make, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.make(key)
+        self[key] = found
+        return found
+
+    def renew(self) -> None:
+        if len(self) > _HELD:
+            self.older = dict(self)
+            self.clear()
