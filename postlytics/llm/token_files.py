@@ -34,7 +34,7 @@ ROUNDS = 8
 MIN_PAIRS = 64
 MAX_RULES = 4096
 _SLOTS = 1 << 20
-_HELD = 300_000
+_HELD = 150_000
 
 # How byte-level tokenizers cut a text into the pieces that they encode one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
@@ -219,16 +219,24 @@ class Encoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
+        if word.isalpha():  # a piece as it is
+            return self._piece(" " + word)
+        if word[-1:] in _MARKS and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         return self._pieces(" " + word)
 
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def _piece(self, piece: str) -> bytes:
-        tokens = self.model.tokenize("".join(map(self.letters.__getitem__, piece.encode())))
-        return array("i", [t.id for t in tokens]).tobytes()
+        if piece[0] == " " and piece.isascii() and piece.isprintable():  # only the space is written differently
+            letters = self.letters[32] + piece[1:]
+        else:
+            letters = "".join(map(self.letters.__getitem__, piece.encode()))
+        return array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
 
+_MARKS = (".", ",", "!", "?", ":", ";")
 _BLANKS = re.compile(r" (?:\s|\Z)")
 _LONG_BLANKS = re.compile(r"\s (?:\s|\Z)")
 
