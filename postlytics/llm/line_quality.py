@@ -105,6 +105,14 @@ class Lines:
         ], axis=1)
 
 
+@dataclass
+class Sample:
+    """Lines for training: their features, and where each text begins."""
+
+    features: np.ndarray
+    first: np.ndarray
+
+
 def _per(x: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the entries between each two bounds."""
     return np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[bounds])
@@ -151,7 +159,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int) -> LineModel | None:
     quality = rows.column("quality").to_numpy()
     if len(np.unique(quality)) < 2:
         return None
-    lines = Lines(rows.column("text").combine_chunks())
+    parts = [Lines(part.column("text")) for part in chunks(iter(rows.combine_chunks().to_batches()), limit=1 << 20)]
+    lines = Sample(np.concatenate([p.features for p in parts]), np.cumsum([0, *(n for p in parts for n in np.diff(p.first))]))
     truth = np.repeat(quality, np.diff(lines.first))
     model = LineModel(np.zeros((2, lines.features.shape[1])), np.zeros((2, 2)))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (model.features, model.steps)]
@@ -181,7 +190,7 @@ def _fronts(first: np.ndarray) -> list[np.ndarray]:
     return [begin[:n] + t for t, n in enumerate(living.tolist())]
 
 
-def _marginals(model: LineModel, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+def _marginals(model: LineModel, lines: Lines | Sample) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each label, and expected number of each pair of labels in sequence."""
     score = np.exp(np.clip(lines.features @ model.features.T, -30, 30))
     step = np.exp(model.steps)
