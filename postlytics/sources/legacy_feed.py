@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlytics.sources.payload import only_object
+
 _NUM = r"([-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))"
 _B = r"\s*"
 TUPLE_PATTERN = (r"^\(" + _B + r"\[" + _B + _NUM + _B + "," + _B + _NUM + _B + r"\]" + _B + "," + _B
@@ -43,7 +45,9 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     is_tuple = F.coalesce(value.rlike(TUPLE_PATTERN), F.lit(False))
-    j = F.when(~is_tuple, F.from_json(value, FEED_JSON_SCHEMA))
+    # The one-row generator keeps the optimizer from copying the parse into every column that reads it.
+    parsed = messages.select("*", F.explode(F.array(F.when(~is_tuple, only_object(value, FEED_JSON_SCHEMA)))).alias("_j"))
+    j = F.col("_j")
     from_json = [_number(j["lon"]), _number(j["lat"]), _number(j["polarity"]), _string(j["label"])]
     json_ok = F.coalesce(from_json[0].isNotNull() & from_json[1].isNotNull()
                          & from_json[2].isNotNull() & from_json[3].isNotNull(), F.lit(False))
@@ -51,4 +55,4 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     from_tuple.append(F.regexp_extract(value, TUPLE_PATTERN, 4))
     names = ["lon", "lat", "polarity", "label"]
     cols = [F.when(is_tuple, t).when(json_ok, js).alias(n) for n, t, js in zip(names, from_tuple, from_json)]
-    return messages.select("*", *cols, (is_tuple | json_ok).alias("parsed"))
+    return parsed.select(*messages.columns, *cols, (is_tuple | json_ok).alias("parsed"))

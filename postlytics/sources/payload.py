@@ -1,12 +1,11 @@
 """Decoding of post payloads with one explicit schema.
 
-Every landed record is parsed once with ``from_json`` against
-``POST_PAYLOAD_SCHEMA``; nothing is inferred. Fields whose JSON type must be
-checked (``text``, ``user.screen_name``, ``coordinates`` and the notice keys)
-are read as ``VARIANT`` so a number is never mistaken for a string and a key
-that is present but null is told apart from a missing key. Records that do
-not parse as JSON objects land in the corrupt-record column; only those are
-parsed a second time, to tell broken JSON from valid non-object JSON.
+Every landed record is parsed once with ``from_json``; nothing is inferred.
+Every field is read as ``VARIANT`` and checked on its own, so a field of an
+unexpected type is null and leaves the others alone. The payload is parsed as
+the only element of an array, because a JSON object followed by other text
+would otherwise pass. Only records that hold no object are parsed a second
+time, to tell broken JSON from other valid JSON.
 """
 
 from __future__ import annotations
@@ -15,27 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-_VERTEX_RINGS = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
-
-POST_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("timestamp_ms", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("text", T.VariantType()),
-    T.StructField("user", T.StructType([T.StructField("screen_name", T.VariantType())])),
-    T.StructField("coordinates", T.VariantType()),
-    T.StructField("place", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("bounding_box", T.StructType([
-            T.StructField("coordinates", _VERTEX_RINGS),
-        ])),
-    ])),
-    T.StructField("limit", T.VariantType()),
-    T.StructField("delete", T.VariantType()),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# Fields of a payload that are used.
+PAYLOAD_FIELDS = ["id", "timestamp_ms", "lang", "text", "user", "coordinates", "place", "limit", "delete"]
+POST_PAYLOAD_SCHEMA = T.StructType([T.StructField(name, T.VariantType()) for name in PAYLOAD_FIELDS])
 
 # Reasons a landed record is not a usable post.
 REASON_NULL = "null_value"
@@ -45,12 +26,13 @@ REASON_NOT_POST = "not_post"
 
 # Variant schemas that count as "a JSON array of numbers".
 _NUMBER_ARRAY = r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
+_VERTEX_ARRAY = r"^ARRAY<ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>>$"
 
 
-def parse_payload(value: Column) -> Column:
-    """Parse a payload string into ``POST_PAYLOAD_SCHEMA``."""
-    return F.from_json(value, POST_PAYLOAD_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def only_object(value: Column, schema: T.StructType) -> Column:
+    """The JSON object that a string holds, or null if it holds anything else or more than that."""
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema))
+    return F.get(F.get(F.filter(F.array(found), lambda x: F.size(x) == 1), F.lit(0)), F.lit(0))
 
 
 def _string_variant(v: Column) -> Column:
@@ -66,16 +48,25 @@ def _point(coordinates: Column) -> Column:
     return F.when(ok, nums)
 
 
+def _integer_variant(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+
+
 def _first_ring(place: Column) -> Column:
-    rings = place["bounding_box"]["coordinates"]
-    ring = F.get(rings, 0)
-    return F.when(F.size(ring) > 0, ring)
+    inner = F.try_variant_get(place, "$.bounding_box.coordinates[0]", "variant")
+    return F.when(F.schema_of_variant(inner).rlike(_VERTEX_ARRAY), F.try_variant_get(inner, "$", "array<array<double>>"))
 
 
 def _is_digits(s: Column) -> Column:
     return s.rlike("^[0-9]+$")
 
 
+def _is_json(value: Column) -> Column:
+    """Whether a string is one JSON value of any kind."""
+    values = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return values.isNotNull() & F.try_variant_get(values, "$[0]", "variant").isNotNull() & F.try_variant_get(values, "$[1]", "variant").isNull()
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse landed records into typed columns plus a rejection reason.
 
@@ -88,38 +79,36 @@ def parse_records(records: DataFrame) -> DataFrame:
     # The parse is the costly step, so it runs exactly once per record: it
     # sits in a one-row generator, which keeps the optimizer from inlining
     # it into every filter that reads a parsed field.
-    parsed = records.select("*", F.explode(F.array(parse_payload(F.col("value")))).alias("_j"))
+    parsed = records.select("*", F.explode(F.array(only_object(F.col("value"), POST_PAYLOAD_SCHEMA))).alias("_j"))
     text = _string_variant(j["text"])
-    screen_name = _string_variant(j["user"]["screen_name"])
-    post_id = j["id"]
-    is_object = j.isNotNull() & j[CORRUPT].isNull()
+    screen_name = _string_variant(F.try_variant_get(j["user"], "$.screen_name", "variant"))
+    post_id = _integer_variant(j["id"])
+    is_object = j.isNotNull()
     is_post = is_object & post_id.isNotNull() & text.isNotNull() & screen_name.isNotNull()
     is_notice = is_object & (j["limit"].isNotNull() | j["delete"].isNotNull())
     reason = (
         F.when(is_post, F.lit(None).cast("string"))
         .when(F.col("value").isNull(), REASON_NULL)
-        .when(j.isNull(), REASON_NOT_JSON)
-        .when(j[CORRUPT].isNotNull() & F.try_parse_json(F.col("value")).isNull(), REASON_NOT_JSON)
+        .when(j.isNull() & ~_is_json(F.col("value")), REASON_NOT_JSON)
         .when(is_notice, REASON_NOTICE)
         .otherwise(REASON_NOT_POST)
     )
-    ts_ms = j["timestamp_ms"]
-    created_at = F.when(_is_digits(ts_ms), F.timestamp_millis(F.expr("try_cast(_j.timestamp_ms as bigint)")))
+    ts_ms = _string_variant(j["timestamp_ms"])
+    created_at = F.when(_is_digits(ts_ms), F.timestamp_millis(ts_ms.try_cast("bigint")))
     coords = j["coordinates"]
-    deleted = F.try_variant_get(j["delete"], "$.status.id", "variant")
-    deleted_id = F.when(F.schema_of_variant(deleted) == "BIGINT", F.try_variant_get(deleted, "$", "bigint"))
+    deleted_id = _integer_variant(F.try_variant_get(j["delete"], "$.status.id", "variant"))
     return parsed.select(
         "record_id", "topic", "ts", "value",
         is_post.alias("is_post"),
         reason.alias("reason"),
         post_id.alias("post_id"),
         created_at.alias("created_at"),
-        j["lang"].alias("lang"),
+        _string_variant(j["lang"]).alias("lang"),
         screen_name.alias("screen_name"),
         text.alias("text"),
         _point(coords).alias("point"),
         _first_ring(j["place"]).alias("ring"),
-        j["place"]["id"].alias("place_id"),
+        _string_variant(F.try_variant_get(j["place"], "$.id", "variant")).alias("place_id"),
         (is_object & coords.isNotNull() & ~F.is_variant_null(coords)).alias("has_coordinates"),
         F.when(is_object, deleted_id).alias("deleted_id"),
     )

@@ -33,7 +33,7 @@ def start_sentiment_feed(spark: SparkSession, source: str, lexicon: DataFrame, m
                          feed_path: str, checkpoint: str, trigger: str = "2 seconds",
                          available_now: bool = False, max_files_per_trigger: int | None = None,
                          fmt: str = "parquet", sink_format: str = "parquet", sink_options: dict | None = None,
-                         horizon: str = DEFAULT_DEDUPE_HORIZON, region: Region = DEFAULT_REGION,
+                         horizon: str | None = DEFAULT_DEDUPE_HORIZON, region: Region = DEFAULT_REGION,
                          languages: Sequence[str] = DEFAULT_LANGUAGES) -> StreamingQuery:
     """Append one message per geotagged kept post to the feed, exactly once.
 
@@ -59,7 +59,7 @@ def start_sentiment_feed(spark: SparkSession, source: str, lexicon: DataFrame, m
 def start_feed_preview(spark: SparkSession, source: str, lexicon: DataFrame, modifiers: DataFrame,
                        preview, checkpoint: str, trigger: str = "2 seconds", available_now: bool = False,
                        max_files_per_trigger: int | None = None, fmt: str = "parquet",
-                       horizon: str = DEFAULT_DEDUPE_HORIZON) -> StreamingQuery:
+                       horizon: str | None = DEFAULT_DEDUPE_HORIZON) -> StreamingQuery:
     """A second query over the same source printing the first rows of each
     batch of feed messages (``preview`` is a ``PreviewSink``)."""
     scores = lexicon_maps(lexicon, modifiers)

@@ -11,7 +11,7 @@ from postlytics.streaming.sources import DEFAULT_DEDUPE_HORIZON, record_stream,
 def start_raw_ingest(spark: SparkSession, source: str, raw_table: str, checkpoint: str,
                      trigger: str | None = "2 seconds", available_now: bool = False,
                      max_files_per_trigger: int | None = None,
-                     horizon: str = DEFAULT_DEDUPE_HORIZON) -> StreamingQuery:
+                     horizon: str | None = DEFAULT_DEDUPE_HORIZON) -> StreamingQuery:
     """Append each distinct record (record_id, topic, ts, value byte for
     byte) to a Parquet table. The file sink's commit log and the query
     checkpoint make the output exactly once across stops and restarts."""

@@ -13,8 +13,8 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# How far behind the newest arrival a first delivery may still arrive.
-DEFAULT_DEDUPE_HORIZON = "24 hours"
+# How far behind the newest arrival a first delivery may still arrive; None sets no limit.
+DEFAULT_DEDUPE_HORIZON: str | None = None
 
 
 def record_stream(spark: SparkSession, source: str, topic: str | None = None,
@@ -33,12 +33,14 @@ def record_stream(spark: SparkSession, source: str, topic: str | None = None,
     return df
 
 
-def unique_records(records: DataFrame, horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+def unique_records(records: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
     """Drop redelivered copies across micro-batches.
 
-    A copy repeats the whole row, so its ts equals the first delivery's.
-    State for a record_id is kept until the watermark, ``horizon`` behind the
-    newest ts seen, passes its ts; a copy older than that is dropped with
-    the late rows, which is right because the first delivery was kept.
+    By default every record_id seen stays in the state store, on disk and in
+    the checkpoint, so that no first delivery is lost however late it comes.
+    A ``horizon`` bounds that state: a record further behind the newest ts is
+    then dropped, whether it is a copy or not.
     """
+    if horizon is None:
+        return records.dropDuplicates(["record_id"])
     return records.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(["record_id"])

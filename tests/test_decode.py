@@ -7,6 +7,7 @@ import json
 import pytest
 
 from postlytics.plans import posts as P
+from postlytics.sources.payload import parse_records
 from tests.tables import IN_BOX, RING_IN, payload, utc, write_post_log
 
 T0 = utc("2026-03-05 12:00:00")
@@ -65,3 +66,19 @@ def test_dedupe_and_delete_notices(spark, log_dir):
     assert first[101] == (1, 2)
     kept = {r.post_id for r in P.apply_delete_notices(spark, log_dir).collect()}
     assert 102 not in kept and 101 in kept
+
+
+def test_fields_are_checked_one_by_one(spark):
+    """Made-up payloads in which one field has an unexpected type, or other text follows the object."""
+    post = '"id": 5, "text": "hi", "user": {"screen_name": "a"}'
+    ring = '"place": {"id": "p", "bounding_box": {"coordinates": [[[1, "x"], [2, 3]]]}}'
+    cases = [
+        ("{%s, \"place\": \"Camden\"}" % post, None, None), ("{%s, %s}" % (post, ring), None, None),
+        ("{%s, \"lang\": 7, \"timestamp_ms\": 1}" % post, None, None), (" {%s}\n" % post, None, None),
+        ("{%s} x" % post, "not_json", None), ("{%s}{}" % post, "not_json", None), ("{%s},{}" % post, "not_json", None),
+        ('{"delete": {"status": {"id": 9}}, "id": "text"}', "notice", 9), ('{"id": "5", "text": "hi"}', "not_post", None),
+        ("null", "not_post", None), ("[]", "not_post", None), ("", "not_json", None), (None, "null_value", None)]
+    rows = [(i, "posts_all", None, value) for i, (value, *_) in enumerate(cases)]
+    got = parse_records(spark.createDataFrame(rows, "record_id long, topic string, ts timestamp, value string")).orderBy("record_id").collect()
+    assert [(r.reason, r.deleted_id) for r in got] == [(reason, deleted) for _, reason, deleted in cases]
+    assert all(r.ring is None and r.post_id == 5 for r in got[:4])

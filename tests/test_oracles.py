@@ -59,7 +59,7 @@ CASES = [
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_on_dirty_tables(spark, odd, plan, sql):
-    assert_same(plan(spark, odd), odd, sql) > 0
+    assert assert_same(plan(spark, odd), odd, sql) > 0
 
 
 @pytest.mark.parametrize("plan,sql", CASES[:12] + CASES[26:30], ids=[c[0].__name__ for c in CASES[:12] + CASES[26:30]])
