@@ -26,6 +26,7 @@ from postlytics.llm.tables import stored
 # A path must occur on so many pages of a host, with less than this variety, to count as frame.
 MIN_PAGES = 5
 MIN_IMPORTANCE = 0.3
+BROADCAST_BYTES = 16 << 20
 
 # Elements whose content is never shown as text.
 HIDDEN = "script style noscript template textarea title iframe svg object select math"
@@ -60,7 +61,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://(?:[^/?#]*@)?([^/:?#]+)", 1), F.lit("")))
     parsed = stored(pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
         _parse, "page_id long, url string, host string, blocks array<struct<path:string,text:string,main:boolean>>"), "page-blocks")
-    frame = low_importance(parsed).groupBy("host").agg(F.collect_list("path").alias("frame"))
+    frame = stored(low_importance(parsed).groupBy("host").agg(F.collect_list("path").alias("frame")), "page-frames")
+    size = frame.agg(F.sum(F.octet_length(F.array_join("frame", ",")) + F.octet_length("host") + 64)).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # pages stay where they are; a larger table is joined by host
+        frame = F.broadcast(frame)
     shown = F.filter("blocks", lambda b: b["main"] | ~F.coalesce(F.array_contains(F.col("frame"), b["path"]), F.lit(False)))
     # A page with an article element has its text there.
     has_main = F.exists("blocks", lambda b: b["main"])

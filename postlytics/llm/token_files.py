@@ -34,7 +34,7 @@ ROUNDS = 8
 MIN_PAIRS = 64
 MAX_RULES = 4096
 _SLOTS = 1 << 20
-_HELD = 150_000
+_HELD = 100_000
 
 # How byte-level tokenizers cut a text into the pieces that they encode one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
