@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ ROUNDS = 8
 MIN_PAIRS = 64
 MAX_RULES = 4096
 _SLOTS = 1 << 20
-_HELD = 100_000
+# Words whose ids a task remembers from one block to the next.
+_HELD = 300_000
 
 # How byte-level tokenizers cut a text into the pieces that they encode one by one.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
@@ -61,7 +62,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _encoder(definition.value)
         for number, batch in enumerate(chunks(batches, limit=BLOCK_TEXT)):
-            texts = [np.append(np.frombuffer(tokens(text.as_py() or ""), np.int32), np.int32(end_id)) for text in batch.column("text")]
+            encoded = tokens([text or "" for text in batch.column("text").to_pylist()])
+            texts = [np.append(np.frombuffer(ids, np.int32), np.int32(end_id)) for ids in encoded]
             size = np.array([len(x) for x in texts])
             symbols, first, rules, base = compress(np.concatenate(texts), size)
             yield pa.RecordBatch.from_pylist([{
@@ -180,7 +182,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: in
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str):
-    """Function from a text to its ids, as bytes of 32-bit integers; kept for the life of the process."""
+    """The encoder of a tokenizer file's text; kept for the life of the process."""
     return Encoder(definition)
 
 
@@ -188,73 +190,86 @@ class Encoder:
     """Encodes texts with the tokenizers library, and each frequent word only once.
 
     A byte-level pattern always starts a new piece at a space before a visible
-    character, so such a text can be encoded word by word. Texts with longer
-    runs of blanks or control strings, and other kinds of tokenizers, are
-    encoded whole.
+    character, so such a text can be encoded word by word. New words go to the
+    tokenizer many at a time, with letters between their pieces that it never
+    merges. Texts with longer runs of blanks or control strings, and other
+    kinds of tokenizers, are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
         kind = json.loads(definition)
-        before = kind.get("pre_tokenizer") or {}
+        before, model = kind.get("pre_tokenizer") or {}, kind["model"]
+        marks = [chr(_PIECE_END), chr(_WORD_END)]
         self.by_word = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-                        and not kind.get("normalizer") and not kind.get("truncation") and not kind.get("padding"))
+                        and not any(kind.get(x) for x in ("normalizer", "truncation", "padding")) and model.get("type") == "BPE"
+                        and not any(model.get(x) for x in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+                        and sorted(token for token in model["vocab"] if marks[0] in token or marks[1] in token) == marks)
         special = [re.escape(t["content"]) for t in kind.get("added_tokens") or []]
         self.special = re.compile("|".join(special)) if special else None
-        self.words = _Held(self._word)
-        self.pieces = _Held(self._piece)
-        # Byte-level models write each byte as a letter: visible Latin-1 characters as they are, others from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(other)}
-
-    def __call__(self, text: str) -> bytes:
-        if not self.by_word or _BLANKS.search(text) and _LONG_BLANKS.search(text) or self.special and self.special.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
-        first, *rest = text.split(" ")
-        self.words.renew()
-        self.pieces.renew()
-        return self._pieces(first) + b"".join(map(self.words.__getitem__, rest))
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word and the space before it."""
-        if word.isalpha():  # a piece as it is
-            return self._piece(" " + word)
-        if word[-1:] in _MARKS and word[:-1].isalpha():
-            return self.words[word[:-1]] + self.pieces[word[-1]]
-        return self._pieces(" " + word)
-
-    def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
-
-    def _piece(self, piece: str) -> bytes:
-        if piece[0] == " " and piece.isascii() and piece.isprintable():  # only the space is written differently
-            letters = self.letters[32] + piece[1:]
-        else:
-            letters = "".join(map(self.letters.__getitem__, piece.encode()))
-        return array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
-
-
+        self.words: dict[str, bytes] = {}
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.piece_end, self.word_end = map(self.tokenizer.token_to_id, marks)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        parts = [text.split(" ") if self._has_plain_blanks(text) else None for text in texts]
+        used = set(chain.from_iterable(words[1:] for words in parts if words))
+        if len(self.words) > _HELD:
+            self.words = {word: self.words[word] for word in used & self.words.keys()}
+        new = list(used.difference(self.words))
+        # The first word of a text has no space before it.
+        first = [_PIECE.join(PIECES.findall(words[0])) for words in parts if words]
+        ids = self._encode_words([*map(_pieces, new), *first])
+        self.words.update(zip(new, ids))
+        first_ids, known = iter(ids[len(new):]), self.words.__getitem__
+        return [self._whole(text) if words is None else next(first_ids) + b"".join(map(known, words[1:]))
+                for text, words in zip(texts, parts)]
+
+    def _has_plain_blanks(self, text: str) -> bool:
+        return (self.by_word and not (_BLANKS.search(text) and _LONG_BLANKS.search(text))
+                and not (self.special and self.special.search(text)))
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, given as its pieces with a mark between them."""
+        if not words:
+            return []
+        raw = np.frombuffer((_WORD.join(words) + _WORD).encode("utf-8", "surrogateescape"), np.uint8)
+        letters = _LETTERS[raw].tobytes().decode("utf-16-le")
+        cuts = [0, *(np.flatnonzero(raw == _WORD_END)[_AT_ONCE - 1:-1:_AT_ONCE] + 1).tolist(), len(letters)]
+        encoded = self.merges.encode_batch_fast([letters[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.array(part.ids, np.int32) for part in encoded])
+        ids = ids[ids != self.piece_end]
+        end = np.flatnonzero(ids == self.word_end) * 4
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *(end[:-1] + 4).tolist()], end.tolist())]
+
+
+def _pieces(word: str) -> str:
+    """The pieces of a word and the space before it, with a mark between them."""
+    if word.isalpha():
+        return " " + word
+    if word[-1:] in _MARKS and word[:-1].isalpha():
+        return " " + word[:-1] + _PIECE + word[-1]
+    return _PIECE.join(PIECES.findall(" " + word))
+
+
+def _byte_letters() -> np.ndarray:
+    """Byte-level models write each byte as a letter: visible Latin-1 characters as they are, others from 256 on."""
+    letters = np.arange(256, dtype="<u2")
+    other = np.setdiff1d(letters, [*range(33, 127), *range(161, 173), *range(174, 256)])
+    letters[other] = 256 + np.arange(len(other))
+    return letters
+
+
+# Two bytes that UTF-8 never uses mark where pieces and words end; in a string they are lone surrogates.
+_PIECE_END, _WORD_END = 0xFE, 0xFF
+_PIECE, _WORD = "\udcfe", "\udcff"
+_AT_ONCE = 32
+_LETTERS = _byte_letters()
 _MARKS = (".", ",", "!", "?", ":", ";")
 _BLANKS = re.compile(r" (?:\s|\Z)")
 _LONG_BLANKS = re.compile(r"\s (?:\s|\Z)")
-
-
-class _Held(dict):
-    """Results of a function by argument. Those not used for long are forgotten."""
-
-    def __init__(self, make):
-        self.make, self.older = make, {}
-
-    def __missing__(self, key: str) -> bytes:
-        found = self.older.get(key)
-        if found is None:
-            found = self.make(key)
-        self[key] = found
-        return found
-
-    def renew(self) -> None:
-        if len(self) > _HELD:
-            self.older = dict(self)
-            self.clear()

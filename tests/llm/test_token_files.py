@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from postlytics.llm import token_files
-from postlytics.llm.token_files import compress, expand, read_document, read_tokens, write_tokens
+from postlytics.llm.token_files import Encoder, compress, expand, read_document, read_tokens, write_tokens
 
 FILE = "byte_bpe_50k.json"
 
@@ -56,3 +56,15 @@ def test_grammar_shortens_and_restores():
 def test_no_documents(spark, scratch):
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), tokenizer(), f"{scratch}/none")
     assert read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_words_encoded_together_equal_whole_texts():
+    """Made-up texts with blanks, marks, digits and control strings at the edges of words."""
+    with open(tokenizer(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    texts = ["", " ", "a", " a", "a ", "a  b", "\n x", "x \ny", "x\n\n y \n", "é ü  þÿ z.", "</s>x <unk>", "don't we'll I'M", "日本 語。", "a\tb \tc",
+             "12ab, 3.4", "　 a", "word " * 100 + "end"]
+    for _ in range(2):  # the second time, all words are known
+        found = encoder(texts)
+        for text, ids in zip(texts, found):
+            assert np.frombuffer(ids, np.int32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
