@@ -110,7 +110,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/").rsplit("/", 2)[0]
+        return current.rstrip("/").rsplit("/", 1)[0].removesuffix("/rdd")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     root = tempfile.mkdtemp(prefix="postlytics-")
