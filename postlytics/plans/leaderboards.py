@@ -193,9 +193,13 @@ def event_time_trending(spark: SparkSession, base: str, as_of: datetime | str =
 
 def too_late_records(spark: SparkSession, base: str, as_of: datetime | str = DEFAULT_AS_OF,
                      window_seconds: int = DEFAULT_WINDOW_SECONDS, lateness_seconds: int = 3600) -> DataFrame:
-    """Side output of event_time_trending: records discarded as too late."""
-    occ = _event_time_occurrences(spark, base, as_of, window_seconds, lateness_seconds)
-    late = occ.where(F.col("too_late")).select("record_id", "ts", "created_at").dropDuplicates(["record_id"])
+    """Side output of event_time_trending: kept posts discarded as too late,
+    with or without a hashtag and however late they arrived."""
+    stop = to_utc(as_of)
+    start_c, stop_c = ts_literal(stop - timedelta(seconds=window_seconds)), ts_literal(stop)
+    kept = kept_posts(spark, base).where((F.col("created_at") >= start_c) & (F.col("created_at") < stop_c))
+    delay = F.unix_micros("ts") - F.unix_micros("created_at")
+    late = kept.where(delay > lateness_seconds * 1_000_000).select("record_id").distinct()
     return late.agg(F.count(F.lit(1)).alias("records"))
 
 

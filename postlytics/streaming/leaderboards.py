@@ -123,10 +123,10 @@ class LeaderboardProcessor:
             batch = batch.persist()
             batch.count()
             self.preview.show("enriched", enrich_batch(batch, self.region, self.languages, self.scores), batch_id)
-        # The newest arrival of the batch is observed while the pane counts
-        # are written, so the clock costs no job of its own.
+        # The newest arrival of the all-posts topic is observed while the pane
+        # counts are written, so the clock costs no job of its own.
         clock = Observation(f"clock-{batch_id}")
-        observed = batch.observe(clock, F.max(F.unix_micros("ts")).alias("newest"))
+        observed = batch.where(F.col("topic") == TOPIC_ALL).observe(clock, F.max(F.unix_micros("ts")).alias("newest"))
         counts = batch_pane_counts(observed, self.kinds, self.pane_seconds, self.region, self.languages)
         # A batch's pane counts are small; a few files per batch keep the
         # store from filling with tiny files at a 2-second trigger.
@@ -166,8 +166,9 @@ class LeaderboardProcessor:
         return spark.read.schema(PANE_SCHEMA).parquet(*paths)
 
     def _compaction(self, spark: SparkSession, batch_id: int) -> int | None:
-        """Newest complete compaction covering batches <= batch_id."""
-        done = [u for u in numbered_folders(spark, self.compacted_root, "upto") if u <= batch_id]
+        """Newest complete compaction before batch_id. A replayed batch skips
+        its own, which it is about to overwrite."""
+        done = [u for u in numbered_folders(spark, self.compacted_root, "upto") if u < batch_id]
         return done[-1] if done else None
 
     def _pane_paths(self, spark: SparkSession, batch_id: int, all_batches: bool = False) -> list[str]:

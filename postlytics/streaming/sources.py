@@ -17,13 +17,15 @@ RECORD_SCHEMA = T.StructType([
 DEFAULT_DEDUPE_HORIZON: str | None = None
 
 
-def record_stream(spark: SparkSession, source: str, topic: str | None = None,
+def record_stream(spark: SparkSession, source: str | DataFrame, topic: str | None = None,
                   max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Records landed as files in ``source`` (schema given, never inferred).
 
-    ``fmt`` may be any file format with the same four columns; a message
-    bus connector with the same columns can stand in for the file source.
+    ``fmt`` may be any file format with the same four columns. ``source`` may
+    also be a stream of such records, for example ``broker_records``.
     """
+    if isinstance(source, DataFrame):
+        return source if topic is None else source.where(F.col("topic") == topic)
     reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -33,6 +35,17 @@ def record_stream(spark: SparkSession, source: str, topic: str | None = None,
     return df
 
 
+def broker_records(messages: DataFrame) -> DataFrame:
+    """Records from the columns of Spark's Kafka source.
+
+    The message key holds the record_id as text. A message without such a key
+    is named by its place in the topic, so only its own repeats are copies.
+    """
+    key = F.col("key").cast("string").try_cast("bigint")
+    return messages.select(F.coalesce(key, F.xxhash64("topic", "partition", "offset")).alias("record_id"), "topic",
+                           F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"))
+
+
 def unique_records(records: DataFrame, horizon: str | None = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
     """Drop redelivered copies across micro-batches.
 
