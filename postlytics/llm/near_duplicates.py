@@ -12,9 +12,15 @@ question, so each document gets a signature by throwing darts (DartMinHash):
   document needs hardly more darts than a short one.
 
 Documents that agree on a whole band of coordinates are candidates, and exact
-similarity decides. Groups of copies may be huge: documents with equal
-shingles count as one, and members of a band are compared with the band's
-first document and with their next neighbour, not each with all others.
+similarity decides. Groups of copies may be huge, so this goes in two steps:
+
+* Documents with equal shingles count as one, and members of a band are
+  compared with the band's first document and with their next neighbour. This
+  joins most of a group at the cost of two comparisons for each member.
+* Members that still lie outside the largest class of their band meet all
+  members of other classes in blocks of bounded size. Of a pair, one byte of
+  each coordinate is compared first; if these agree about as often as those of
+  similar texts do, exact similarity decides again.
 """
 
 from __future__ import annotations
@@ -38,6 +44,8 @@ ROWS = 4
 COORDINATES = BANDS * ROWS
 # Members of one comparison group; larger groups are split, each part with its own copy of the first document.
 _GROUP = 500
+# Shingles on each side of one block of comparisons between classes.
+_BLOCK = 1_000_000
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_count: bool = False) -> DataFrame:
@@ -51,29 +59,68 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
     shingle; null and empty texts stand alone. Repeated rows stay in one class.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_signer(by_count), "doc_id long, same_a long, same_b long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_signer(by_count), "doc_id long, same_a long, same_b long, bands array<long>, sketch binary, size long"), "signatures")
     same = ["same_a", "same_b"]
-    distinct = signed.where("bands is not null").groupBy(*same).agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
+    distinct = signed.where("bands is not null").groupBy(*same).agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"),
+                                                                    F.min_by("sketch", "doc_id").alias("sketch"), F.max("size").alias("size"))
     first = stored(distinct, "distinct-documents")
-    links = verified_links(docs, stored(candidate_links(first), "candidate-links"), similarity, by_count)
-    classes = connected_components(stored(links, "links"))
+    members = stored(band_members(first), "band-members")
+    links = stored(verified_links(docs, stored(candidate_links(members), "candidate-links"), similarity, by_count), "links")
+    more = stored(links_between_classes(docs, first, members, connected_components(links), similarity, by_count), "links-between-classes")
+    classes = connected_components(links.union(more))
     of_first = (first.select(*same, "first").join(classes, F.col("first") == F.col("node"), "left")
                 .select(*same, F.coalesce("label", "first").alias("class_id")))
     return signed.join(of_first, same, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def candidate_links(first: DataFrame) -> DataFrame:
-    """Pairs of documents to compare: src, dst and parts, into how many the group of src is split."""
+def band_members(first: DataFrame) -> DataFrame:
+    """Documents that share a band with others: band, first, its smallest id as lead and its number of members n."""
     members = first.select("first", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("first").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return members.join(shared, "band")
+
+
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Pairs of documents to compare first: src, dst and parts, into how many the group of src is split."""
     parts = F.floor(F.col("n") / _GROUP) + 1
-    joined = (members.join(shared, "band").withColumn("parts", parts)
-              .withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts"))))
+    joined = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")))
     before = F.lag("first").over(Window.partitionBy("band", "part").orderBy("first"))
     pairs = joined.withColumn("before", before).select("first", "parts", F.explode(F.array_distinct(F.array("lead", "before"))).alias("src"))
     return pairs.where("src != first").groupBy("src", F.col("first").alias("dst")).agg(F.max("parts").alias("parts"))
 
 
+def links_between_classes(docs: DataFrame, first: DataFrame, members: DataFrame, classes: DataFrame,
+                          similarity: float, by_count: bool) -> DataFrame:
+    """Links from documents to other classes that share a band with them, one for each such class and block.
+
+    In each band, members outside its largest class are compared with all
+    members, in blocks of bounded size. Bands of up to three members are left
+    out, as all their pairs have been compared before.
+    """
+    known = (members.where("n > 3").select("band", "first").join(first.select("first", "size", "sketch"), "first")
+             .join(classes, F.col("first") == F.col("node"), "left").drop("node").withColumn("class", F.coalesce("label", "first")).drop("label"))
+    sizes = known.groupBy("band", "class").agg(F.sum(F.col("size") + 20).alias("size"))
+    split = (sizes.groupBy("band").agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.max("size").alias("most"), F.sum("size").alias("all"))
+             .where("most < all")
+             .select("band", "largest", (F.floor((F.col("all") - F.col("most")) / _BLOCK) + 1).alias("rows"), (F.floor(F.col("all") / _BLOCK) + 1).alias("columns")))
+    apart = stored(known.join(split, "band"), "members-between-classes")
+    shingles = (docs.join(apart.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                .mapInArrow(_shingles(by_count), "first long, shingles binary").dropDuplicates(["first"]))
+    looks = apart.join(shingles, "first")
+    one = F.struct("first", "class", "sketch", "shingles")
+    row, column = (F.pmod(F.xxhash64("first"), F.col(n)) for n in ("rows", "columns"))
+    # Each member is an answer in its column of blocks and, outside the largest class, also asks in its row.
+    places = F.concat(
+        F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: F.struct(i.alias("row"), column.alias("column"), F.lit(False).alias("asks"))),
+        F.when(F.col("class") != F.col("largest"), F.transform(
+            F.sequence(F.lit(0), F.col("columns") - 1), lambda i: F.struct(row.alias("row"), i.alias("column"), F.lit(True).alias("asks"))))
+        .otherwise(F.array()))
+    blocks = (looks.select("band", one.alias("one"), F.explode(places).alias("at")).groupBy("band", "at.row", "at.column")
+              .agg(F.collect_list(F.when(F.col("at.asks"), F.col("one"))).alias("asks"),
+                   F.collect_list(F.when(~F.col("at.asks"), F.col("one"))).alias("answers")))
+    return blocks.where("size(asks) > 0 and size(answers) > 0").select("asks", "answers").mapInArrow(_compare_blocks(similarity), "src long, dst long").distinct()
+
+
 def verified_links(docs: DataFrame, links: DataFrame, similarity: float, by_count: bool) -> DataFrame:
     """Those links whose texts are similar enough.
 
@@ -157,11 +204,53 @@ def dart_signatures(key: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _shingles(by_count: bool):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            key, bounds = elements(batch.column("text"), by_count)
+            yield pa.record_batch({"first": batch.column("doc_id"), "shingles": pa.array([key[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+
+    return of
+
+
+def _compare_blocks(similarity: float):
+    """Links between the classes of each block; signatures of similar texts fall below the bar about once in a million pairs."""
+    bar = COORDINATES * similarity - 5 * np.sqrt(COORDINATES * similarity * (1 - similarity))
+
+    def columns(side: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        rows = side.values
+        sketch = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        return (rows.field("first").to_numpy(), rows.field("class").to_numpy(), sketch,
+                [np.frombuffer(x, np.uint64) for x in rows.field("shingles").to_pylist()])
+
+    def links(asks: pa.ListScalar, answers: pa.ListScalar) -> Iterator[tuple[int, int]]:
+        docs, classes, sketches, shingles = columns(answers)
+        size = np.array([len(x) for x in shingles])
+        for doc, own, sketch, mine in zip(*columns(asks)):
+            alike = np.flatnonzero(((sketches == sketch).sum(1) >= bar) & (classes != own))
+            if len(alike):
+                theirs = np.concatenate([shingles[j] for j in alike])
+                there = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                both = np.add.reduceat(there, np.cumsum(size[alike]) - size[alike], dtype=np.int64)
+                near = alike[both >= similarity * (len(mine) + size[alike] - both)]
+                _, one = np.unique(classes[near], return_index=True)
+                yield from ((int(doc), int(other)) for other in docs[near[one]])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [link for asks, answers in zip(batch.column("asks"), batch.column("answers")) for link in links(asks, answers)]
+            yield pa.record_batch({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+    return compare
+
+
 def _signer(by_count: bool):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             key, bounds = elements(batch.column("text"), by_count)
-            times = dart_signatures(key, bounds).view(np.uint64).reshape(-1, BANDS, ROWS)
+            signature = dart_signatures(key, bounds).view(np.uint64)
+            sketch = mix(signature).astype(np.uint8)
+            times = signature.reshape(-1, BANDS, ROWS)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), times.shape[:2])
             for row in range(ROWS):
                 bands = mix(bands * np.uint64(0xA24BAED4963EE407) + times[:, :, row])
@@ -170,6 +259,8 @@ def _signer(by_count: bool):
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64)),
                                              mask=pa.array(~full))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "same_a": pa.array(sums[0], mask=~full),
-                                   "same_b": pa.array(sums[1], mask=~full), "bands": lists})
+                                   "same_b": pa.array(sums[1], mask=~full), "bands": lists,
+                                   "sketch": pa.array([row.tobytes() for row in sketch], pa.binary()),
+                                   "size": pa.array(np.diff(bounds), pa.int64())})
 
     return sign

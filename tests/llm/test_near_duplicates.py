@@ -47,6 +47,26 @@ def test_made_up_copies(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == by_brute_force(rows)
 
 
+def test_look_alike_families(spark):
+    """Made-up families from one template: any two texts share bands, but only members of a family are near duplicates."""
+    pick = random.Random(4)
+    template = [f"w{i}" for i in range(4000)]
+    rows = []
+    for family in range(50):
+        shared = pick.sample(range(0, 4000, 5), 18)
+        for member in range(2):
+            text = list(template)
+            for at in pick.sample(range(0, 4000, 5), 40):
+                text[at] = f"member{family}-{member}"
+            for at in shared:
+                text[at] = f"family{family}"
+            rows.append((member * 50 + family, " ".join(text)))
+    expected = by_brute_force(rows)
+    assert len(set(expected.values())) == 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == expected
+
+
 def test_landed_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.read.parquet(f"{sf001}/documents.parquet")).collect()}
