@@ -65,6 +65,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, by_c
                                                                     F.min_by("sketch", "doc_id").alias("sketch"), F.max("size").alias("size"))
     first = stored(distinct, "distinct-documents")
     members = stored(band_members(first), "band-members")
+    # Only these texts are compared; taking them out once spares later joins the rest.
+    compared = members.select(F.col("first").alias("doc_id")).distinct().hint("shuffle_hash")
+    docs = stored(docs.join(compared, "doc_id", "left_semi"), "compared-texts")
     links = stored(verified_links(docs, stored(candidate_links(members), "candidate-links"), similarity, by_count), "links")
     more = stored(links_between_classes(docs, first, members, connected_components(links), similarity, by_count), "links-between-classes")
     classes = connected_components(links.union(more))
@@ -104,7 +107,7 @@ def links_between_classes(docs: DataFrame, first: DataFrame, members: DataFrame,
              .where("most < all")
              .select("band", "largest", (F.floor((F.col("all") - F.col("most")) / _BLOCK) + 1).alias("rows"), (F.floor(F.col("all") / _BLOCK) + 1).alias("columns")))
     apart = stored(known.join(split, "band"), "members-between-classes")
-    shingles = (docs.join(apart.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shingles = (docs.join(apart.select(F.col("first").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
                 .mapInArrow(_shingles(by_count), "first long, shingles binary").dropDuplicates(["first"]))
     looks = apart.join(shingles, "first")
     one = F.struct("first", "class", "sketch", "shingles")
