@@ -108,7 +108,7 @@ def links_between_classes(docs: DataFrame, first: DataFrame, members: DataFrame,
              .select("band", "largest", (F.floor((F.col("all") - F.col("most")) / _BLOCK) + 1).alias("rows"), (F.floor(F.col("all") / _BLOCK) + 1).alias("columns")))
     apart = stored(known.join(split, "band"), "members-between-classes")
     shingles = (docs.join(apart.select(F.col("first").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-                .mapInArrow(_shingles(by_count), "first long, shingles binary").dropDuplicates(["first"]))
+                .mapInArrow(_shingles(by_count), "first long, shingles binary").where("length(shingles) > 0").dropDuplicates(["first"]))
     looks = apart.join(shingles, "first")
     one = F.struct("first", "class", "sketch", "shingles")
     row, column = (F.pmod(F.xxhash64("first"), F.col(n)) for n in ("rows", "columns"))
