@@ -7,14 +7,17 @@ normalised entropy, tells how important it is. Branches of low importance are
 the site's frame and are cut from each page, like elements whose very meaning
 is not the article: navigation, footers, forms, adverts, comments.
 
-What an ``article`` or ``main`` element holds is not judged by its variety:
-copies of one article under many addresses are no frame.
+Copies of a page under many addresses are no frame, so each distinct page of a
+host counts once. An ``article`` or ``main`` element is only a hint: what it
+holds must vary even less to count as frame, and what stands outside it is
+judged like any other text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -23,9 +26,10 @@ from pyspark.sql import functions as F
 
 from postlytics.llm.tables import stored
 
-# A path must occur on so many pages of a host, with less than this variety, to count as frame.
+# A path must occur on so many distinct pages of a host, with less than this variety, to count as frame.
 MIN_PAGES = 5
 MIN_IMPORTANCE = 0.3
+MIN_IMPORTANCE_IN_ARTICLE = 0.1
 BROADCAST_BYTES = 16 << 20
 
 # Elements whose content is never shown as text.
@@ -60,37 +64,53 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://(?:[^/?#]*@)?([^/:?#]+)", 1), F.lit("")))
     parsed = stored(pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(
-        _parse, "page_id long, url string, host string, blocks array<struct<path:string,text:string,main:boolean>>"), "page-blocks")
+        _parse, "page_id long, url string, host string, page long, blocks array<struct<path:string,text:string>>, "
+        "styles array<struct<path:string,content:long,main:boolean>>"), "page-blocks")
     frame = stored(low_importance(parsed).groupBy("host").agg(F.collect_list("path").alias("frame")), "page-frames")
     size = frame.agg(F.sum(F.octet_length(F.array_join("frame", ",")) + F.octet_length("host") + 64)).first()[0] or 0
     if size <= BROADCAST_BYTES:  # pages stay where they are; a larger table is joined by host
         frame = F.broadcast(frame)
-    shown = F.filter("blocks", lambda b: b["main"] | ~F.coalesce(F.array_contains(F.col("frame"), b["path"]), F.lit(False)))
-    # A page with an article element has its text there.
-    has_main = F.exists("blocks", lambda b: b["main"])
-    chosen = F.when(has_main, F.filter("blocks", lambda b: b["main"])).otherwise(shown)
+    shown = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("frame"), b["path"]), F.lit(False)))
     return parsed.join(frame, "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text"))
+        "page_id", "url", F.array_join(F.transform(shown, lambda b: b["text"]), "\n").alias("text"))
 
 
 def low_importance(parsed: DataFrame) -> DataFrame:
     """Paths of each host's style tree whose content hardly varies: host, path, importance.
 
-    Importance is the entropy of an element's content over the pages that have
-    it, as a share of the most it could be.
+    Importance is the entropy of an element's content over the distinct pages
+    that have it, as a share of the most it could be.
     """
-    blocks = parsed.select("host", F.explode("blocks").alias("b")).where("not b.main")
-    content = blocks.groupBy("host", F.col("b.path").alias("path"), F.xxhash64("b.text").alias("content")).agg(F.count(F.lit(1)).alias("n"))
-    merged = content.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
+    seen = parsed.select("host", "page", F.explode("styles").alias("s")).select("host", "page", "s.*").distinct()
+    content = seen.groupBy("host", "path", "main", "content").agg(F.count(F.lit(1)).alias("n"))
+    merged = content.groupBy("host", "path", "main").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same"))
     importance = (F.log("pages") - F.col("same") / F.col("pages")) / F.log("pages")
-    return merged.where(F.col("pages") >= MIN_PAGES).select("host", "path", importance.alias("importance")).where(F.col("importance") < MIN_IMPORTANCE)
+    least = F.when(F.col("main"), MIN_IMPORTANCE_IN_ARTICLE).otherwise(MIN_IMPORTANCE)
+    return merged.where(F.col("pages") >= MIN_PAGES).where(importance < least).select("host", "path", importance.alias("importance"))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("main", pa.bool_())]))
+    block = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
+    style = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64()), ("main", pa.bool_())]))
     for batch in batches:
-        found = [[dict(zip(("path", "text", "main"), b)) for b in blocks(html.as_py() or "")] for html in batch.column("html")]
-        yield pa.record_batch({**{c: batch.column(c) for c in ("page_id", "url", "host")}, "blocks": pa.array(found, kind)})
+        found = [blocks(html.as_py() or "") for html in batch.column("html")]
+        yield pa.record_batch({
+            **{c: batch.column(c) for c in ("page_id", "url", "host")},
+            "page": pa.array([_digest(x for path, text, _ in page for x in (path, text)) for page in found], pa.int64()),
+            "blocks": pa.array([[{"path": path, "text": text} for path, text, _ in page] for page in found], block),
+            "styles": pa.array([styles(page) for page in found], style)})
+
+
+def styles(page: list[tuple[str, str, bool]]) -> list[dict]:
+    """Each path of a page once, with a digest of all text that the page has there."""
+    texts: dict[tuple[str, bool], list[str]] = {}
+    for path, text, main in page:
+        texts.setdefault((path, main), []).append(text)
+    return [{"path": path, "content": _digest(lines), "main": main} for (path, main), lines in texts.items()]
+
+
+def _digest(lines: Iterable[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(lines).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def blocks(html: str) -> list[tuple[str, str, bool]]:

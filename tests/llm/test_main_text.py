@@ -28,6 +28,23 @@ def test_the_frame_of_a_site_is_cut(spark):
     assert got == {**{i: f"story {i}" for i in range(12)}, 50: "Welcome to us", 51: "", 52: "", **{60 + i: "copied" for i in range(12)}}
 
 
+def test_copies_are_no_frame(spark):
+    """Made-up sites of which most or all pages are copies of one."""
+    copy = "<div class=top>Welcome</div><div class=text>copied story</div>"
+    pages = [(i, f"http://a.example/{i}", copy) for i in range(6)] + [(10 + i, f"http://b.example/{i}", copy) for i in range(40)]
+    pages += [(60 + i, f"http://b.example/new/{i}", f"<div class=top>Welcome</div><div class=text>story {i}</div>") for i in range(8)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: "Welcome\ncopied story" for i in range(6)}, **{10 + i: "copied story" for i in range(40)}, **{60 + i: f"story {i}" for i in range(8)}}
+
+
+def test_an_article_element_does_not_decide_alone(spark):
+    """Made-up site with its stories beside a teaser card, and a line that all cards repeat."""
+    pages = [(i, f"http://a.example/{i}", f"<div class=top>Welcome</div><div class=text>story {i}</div><article><h2>next {i}</h2><p>Read on</article>")
+             for i in range(12)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i}\nnext {i}" for i in range(12)}
+
+
 def test_landed_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
