@@ -1,14 +1,13 @@
 """Mixing of sources to target weights, by a low-discrepancy schedule.
 
-The mix is a sequence of slots that each take one block of words. Multiples of
-the golden ratio, modulo one, spread over the unit interval more evenly than
-random numbers. Mapped through the cumulative target shares, they name the
-source of each slot, so that any stretch of the mix keeps the shares closely.
-The n-th slot of a source takes the n-th block of that source, whose documents
-are shuffled and laid end to end, once for each pass over it.
-
-Everything is expressed with DataFrame functions. The number of slots is
-fixed, so blocks grow with the data and the schedule stays small.
+The documents of each source are shuffled and laid end to end, once for each
+pass over it, and cut where the source's target is reached. The mix takes them
+in the order of the share of the target that lies before them. The words of
+every source thus spread over the mix as evenly as points can, and any stretch
+of it keeps the target shares, to within a document of each source.
+
+Everything is expressed with DataFrame functions. Places are counted in words,
+so a source of a few words meets its target in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -21,13 +20,9 @@ from postlytics.llm.tables import running_total, stored
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 PASSES = 2
-SLOTS = 1 << 18
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
-_GOLDEN = (5 ** 0.5 - 1) / 2
-_CELLS = 4096
 _PART_ROWS = 2_000
-_SLOT_PART = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, passes: int = PASSES) -> DataFrame:
@@ -55,37 +50,28 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
             .select("source", "source_size", F.least(limit.cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, passes: int = PASSES,
-                slots: int = SLOTS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, passes: int = PASSES) -> DataFrame:
     """What the mix takes from every document.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
     ignored. Returns doc_id, size (words), source_size and target of its
-    source, taken (words, repeats counted) and in_pass (words taken in each
-    pass, from the start of the document). Null and empty texts have size 0.
-    Repeated rows count as documents of their own. Reruns give the same mix.
+    source, taken (words, repeats counted), in_pass (words taken in each pass,
+    from the start of the document) and start (words of its source before it in
+    a pass). What is taken from a source adds up to its target, rounded. Null
+    and empty texts have size 0. Repeated rows count as documents of their own.
+    Reruns give the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("shuffle")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, share, passes).withColumn("key", _key(F.col("source"))), "mix-targets")
-    total, = targets.agg(F.sum("target")).first()
-    block = max(1, -int(-(total or 0) // slots))
-    schedule = _schedule(targets, total or 0.0, block)
-
     parts = sizes.count() // _PART_ROWS + 1
     placed = sizes.join(F.broadcast(targets.select("key", "source_size", "target")), _key(F.col("source")) == F.col("key"))
     placed = running_total(placed.withColumn("part", F.pmod("shuffle", F.lit(parts))), ["key"], "part",
                            ["shuffle", "doc_id", "size"], "size", "start")
-    begin = F.col("start") + F.col("pass") * F.col("source_size")
-    blocks = F.sequence(F.floor(begin / block), F.floor((begin + F.col("size") - 1) / block))
-    pieces = (placed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
-              .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, blocks))).withColumn("begin", begin))
-    words = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block)
-    taken = pieces.join(schedule, ["key", "block"], "left").withColumn("words", F.when(F.col("slot").isNotNull(), words).otherwise(0))
-    document = ["doc_id", "size", "source_size", "target", "key", "start"]
-    in_pass = [F.sum(F.when(F.col("pass") == p, F.col("words")).otherwise(0)) for p in range(passes)]
-    return (taken.groupBy(*document).agg(F.sum("words").alias("taken"), F.array(*in_pass).alias("in_pass"))
-            .select("doc_id", "size", "source_size", "target", "taken", "in_pass"))
+    left = [F.round("target").cast("long") - F.col("start") - F.col("source_size") * p for p in range(passes)]
+    in_pass = F.array(*[F.greatest(F.lit(0), F.least(F.col("size"), n)) for n in left])
+    return placed.select("doc_id", "size", "source_size", "target", in_pass.alias("in_pass"), "start").select(
+        "doc_id", "size", "source_size", "target", F.aggregate("in_pass", F.lit(0).cast("long"), lambda a, n: a + n).alias("taken"), "in_pass", "start")
 
 
 def _key(source: Column) -> Column:
@@ -93,33 +79,17 @@ def _key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def _schedule(targets: DataFrame, total: float, block: int) -> DataFrame:
-    """Slots of the mix: slot, key (the source) and block (which of the source's blocks it takes)."""
-    upto = Window.orderBy("key")
-    high = F.sum("target").over(upto) / (total or 1.0)
-    shares = (targets.where("target > 0").select("key", high.alias("high"), (high - F.col("target") / (total or 1.0)).alias("low"))
-              .withColumn("high", F.when(F.lead("key").over(upto).isNull(), 2.0).otherwise(F.lead("low").over(upto))))
-    # Points meet the shares by cell of a grid, then by their exact place.
-    cells = F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.floor(F.least("high", F.lit(1.0)) * _CELLS)))
-    point = (F.col("id") + 0.5) * _GOLDEN
-    slots = (targets.sparkSession.range(int(-(-total // block))).select(F.col("id").alias("slot"), (point - F.floor(point)).alias("point"))
-             .withColumn("cell", F.floor(F.col("point") * _CELLS)))
-    named = (slots.join(shares.withColumn("cell", cells), "cell")
-             .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
-             .select("slot", "key", F.lit(1).alias("one"), F.floor(F.col("slot") / _SLOT_PART).alias("part")))
-    return running_total(named, ["key"], "part", ["slot"], "one", "block").select("slot", "key", "block")
-
-
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with all their columns: one row for each pass that takes the document.
+    """The documents of the mix with all their columns, in its order: one row for each pass that takes the document.
 
     Where a pass ends inside a document, that row has the words taken, joined
     by single spaces. Rows that repeat a doc_id are each taken as often as the
     one taken most. Documents without words are left out.
     """
     taken = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(
-        F.max(F.struct("taken", "size", "in_pass")).alias("_mix"))
-    each = docs.join(taken, "doc_id").withColumn("_words", F.explode(F.filter("_mix.in_pass", lambda n: n > 0)))
+        F.max(F.struct("taken", "size", "in_pass", "start", "source_size", "target")).alias("_mix"))
+    each = docs.join(taken, "doc_id").select("*", F.posexplode("_mix.in_pass").alias("_pass", "_words")).where("_words > 0")
+    place = (F.col("_mix.start") + F.col("_mix.source_size") * F.col("_pass") + F.col("_words") / 2) / F.col("_mix.target")
     cut = F.array_join(F.slice(F.split(F.regexp_replace("text", "^" + BLANKS, ""), BLANKS), 1, F.col("_words").cast("int")), " ")
     text = F.when(F.col("_words") < F.col("_mix.size"), cut).otherwise(F.col("text"))
-    return each.withColumn("text", text).select(docs.columns)
+    return each.withColumn("text", text).withColumn("_place", place).orderBy("_place", "doc_id").select(docs.columns)

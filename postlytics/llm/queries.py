@@ -75,7 +75,7 @@ def class_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes."""
-    return mix_sources(_table(spark, base, "documents")).drop("in_pass")
+    return mix_sources(_table(spark, base, "documents")).drop("in_pass", "start")
 
 
 def token_files(spark: SparkSession, base: str) -> DataFrame:

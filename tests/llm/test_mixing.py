@@ -44,7 +44,22 @@ def test_sources_meet_their_targets(spark):
     for i, source, _ in rows():
         assert got[i].target == pytest.approx(targets(sizes)[source])
         assert got[i].source_size == sizes[source]
-        assert taken[source] == pytest.approx(got[i].target, rel=0.01, abs=5)
+        assert taken[source] == pytest.approx(got[i].target, abs=0.5)
+
+
+def test_small_sources_of_a_large_corpus_meet_their_targets(spark):
+    """Made-up corpus of 12 million words, with 30 sources of 20 words."""
+    docs = spark.range(42).selectExpr("id AS doc_id", "if(id < 12, 'large', concat('small', id)) AS source", "repeat('w ', if(id < 12, 1000000, 20)) AS text")
+    taken = mix_sources(docs).where("doc_id >= 12").collect()
+    assert [(r.taken, r.target) for r in taken] == [(40, 40)] * 30
+
+
+def test_any_stretch_of_the_mix_keeps_the_shares(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "concat('s', if(id < 600, 0, id % 3)) AS source", "repeat('w ', 10) AS text")
+    order = [r.source for r in mixed_documents(docs).collect()]
+    for at in range(0, len(order) - 100, 50):
+        for source in set(order):
+            assert order[at:at + 100].count(source) == pytest.approx(100 * order.count(source) / len(order), abs=3)
 
 
 def test_mixed_documents_hold_the_words_taken(spark):
