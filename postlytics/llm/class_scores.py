@@ -11,14 +11,17 @@ whole training text:
    of fixed size, added up over all tasks.
 3. Exchange clustering moves single units between classes as long as that
    makes the training text more likely.
-4. For scoring, frequent words have their counts at hand in every task. Other
+4. Every other word seen often enough then joins the class where it adds most
+   to the same likelihood, given the classes before and after it. Only words
+   seen less often stay with their ending.
+5. For scoring, frequent words have their counts at hand in every task. Other
    words go to their bucket, which returns sums for the documents of each
    piece of the input; these meet the sums that the piece's task has made.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,9 @@ SWEEPS = 8
 UNIT_WORDS = 1024
 ENDINGS = 256
 UNITS = UNIT_WORDS + ENDINGS
-# Words that make up more than this share of the training text are known to every task; at most 1/share can.
+# A word seen so often has a class of its own, and not its ending's.
+MIN_SEEN = 100
+# These words are known to every task, and so are all that make up more than this share of the training text.
 FREQUENT_SHARE = 1 / (1 << 20)
 BUCKET_BYTES = 16 << 20
 _HELD_WORDS = 1_500_000
@@ -60,11 +65,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     learned = docs.where("training")
-    counts = stored(learned.mapInArrow(_count(buckets), "bucket long, keys binary, counts binary")
+    counts = stored(learned.mapInArrow(_count(buckets, lambda texts: _tokens(texts)[0]), "bucket long, keys binary, counts binary")
                     .groupBy("bucket").applyInArrow(_add_up, "bucket long, n long, keys binary, counts binary, endings binary"),
                     "word-counts")
     known = spark.sparkContext.broadcast(_frequent(counts))
-    model = spark.sparkContext.broadcast(_model(learned, counts, known))
+    model = spark.sparkContext.broadcast(_model(learned, buckets, known))
     parts = (docs.mapInArrow(_score(buckets, known, model), "bucket long, piece long, packed binary").groupBy("bucket")
              .cogroup(counts.select("bucket", "keys", "counts").groupBy("bucket"))
              .applyInArrow(_look_up, "piece long, packed binary, is_whole boolean"))
@@ -105,7 +110,9 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray
         yield int(bucket[order[a]]), order[a:a + n]
 
 
-def _count(buckets: int):
+def _count(buckets: int, keys_of: Callable[[pa.Array], np.ndarray]):
+    """Counts of all keys that ``keys_of`` finds in the texts, by bucket."""
+
     def rows(keys, counts) -> pa.RecordBatch:
         parts = [(b, keys[at].tobytes(), counts[at].tobytes()) for b, at in _by_bucket(keys, buckets)]
         return pa.record_batch({"bucket": pa.array([p[0] for p in parts], pa.int64()), "keys": pa.array([p[1] for p in parts], pa.binary()),
@@ -114,7 +121,7 @@ def _count(buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in chunks(batches):
-            new, _ = _tokens(batch.column("text"))
+            new = keys_of(batch.column("text"))
             new, n = _summed(new, np.ones(len(new), np.int64))
             keys, counts = _summed(np.concatenate([keys, new]), np.concatenate([counts, n]))
             if len(keys) > _HELD_WORDS:
@@ -134,7 +141,10 @@ def _add_up(table: pa.Table) -> pa.Table:
 
 
 def _frequent(counts: DataFrame) -> dict:
-    """Totals, and the frequent words with their counts and units. Their number is bounded by their share."""
+    """Totals, and the frequent words with their counts and units.
+
+    Units from UNITS on are words that get their class after the clustering.
+    """
     # ENDINGS numbers a bucket: how many distinct words have each ending.
     def add_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ENDINGS, np.int64)
@@ -149,7 +159,7 @@ def _frequent(counts: DataFrame) -> dict:
     distinct = np.zeros(ENDINGS, np.int64)
     distinct[sums.column("ending").to_numpy()] = sums.column("words").to_numpy()
     tokens = int(sum(sums.column("n").to_pylist()))
-    least = max(2, tokens * FREQUENT_SHARE)
+    least = max(2, min(tokens * FREQUENT_SHARE, MIN_SEEN))
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,6 +174,9 @@ def _frequent(counts: DataFrame) -> dict:
     keys, n = keys[order], n[order]
     units = UNIT_WORDS + (keys % np.uint64(ENDINGS)).astype(np.int64)
     top = np.lexsort((keys, -n, keys != _END))[:UNIT_WORDS]
+    later = n >= MIN_SEEN
+    later[top] = False
+    units[later] = UNITS + np.arange(later.sum())
     units[top] = np.arange(len(top))
     return {"keys": keys, "counts": n, "units": units, "tokens": tokens, "distinct": int(distinct.sum()), "endings": distinct}
 
@@ -178,7 +191,7 @@ def _units(keys: np.ndarray, known: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.where(found, known["units"][at], units), np.where(found, known["counts"][at], 0)
 
 
-def _model(learned: DataFrame, counts: DataFrame, known) -> dict:
+def _model(learned: DataFrame, buckets: int, known) -> dict:
     """Class of each unit, and log10 probabilities of class steps without the words' own counts."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +199,7 @@ def _model(learned: DataFrame, counts: DataFrame, known) -> dict:
         for batch in chunks(batches):
             keys, first = _tokens(batch.column("text"))
             units, _ = _units(keys, known.value)
+            units = np.where(units < UNITS, units, UNIT_WORDS + (keys % np.uint64(ENDINGS)).astype(np.int64))
             code, n = np.unique(_previous(units) * UNITS + units, return_counts=True)
             seen[code] += n
         seen = seen.reshape(UNITS, UNITS)
@@ -204,17 +218,75 @@ def _model(learned: DataFrame, counts: DataFrame, known) -> dict:
     of = exchange_clusters(follow, CLASSES)
     steps = np.zeros((CLASSES, CLASSES))
     np.add.at(steps, (of[:, None], of[None, :]), follow)
-    # Distinct words of each unit: one for a frequent word, and the others with an ending.
-    words = np.zeros(UNITS)
-    words[UNIT_WORDS:] = known.value["endings"]
-    own = known.value["units"] < UNIT_WORDS
+    ending = UNIT_WORDS + (known.value["keys"] % np.uint64(ENDINGS)).astype(np.int64)
+    later = known.value["units"] >= UNITS
+    if later.any():
+        of = _place_words(learned, buckets, known, np.concatenate([of, of[ending[later]]]), steps)
+        steps = _class_steps(learned, known, of)
+    # Distinct words of each unit: one for a word with a class of its own, and the others with an ending.
+    words = np.zeros(len(of))
+    words[UNIT_WORDS:UNITS] = known.value["endings"]
+    own = later | (known.value["units"] < UNIT_WORDS)
     words[known.value["units"][own]] = 1
-    words[UNIT_WORDS:] -= np.bincount((known.value["keys"][own] % np.uint64(ENDINGS)).astype(np.int64), minlength=ENDINGS)
-    size = np.bincount(of, follow.sum(0), CLASSES) + SMOOTHING * (np.bincount(of, words, CLASSES) + 1)
+    words[UNIT_WORDS:UNITS] -= np.bincount(ending[own] - UNIT_WORDS, minlength=ENDINGS)
+    size = steps.sum(0) + SMOOTHING * (np.bincount(of, words, CLASSES) + 1)
     step = (steps + SMOOTHING) / (steps.sum(1, keepdims=True) + SMOOTHING * CLASSES)
     return {"of": of, "log": np.log10(step) - np.log10(size)[None, :]}
 
 
+def _place_words(learned: DataFrame, buckets: int, known, of: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Classes of all units, after each word from UNITS on has moved to where it makes the text most likely."""
+    classes = learned.sparkSession.sparkContext.broadcast(of)
+
+    def neighbours(texts: pa.Array) -> np.ndarray:
+        """Word and, in the last byte, the class after it, CLASSES + the class before it, or 2 * CLASSES if it follows itself."""
+        units, _ = _units(_tokens(texts)[0], known.value)
+        before = _previous(units)
+        same = units == before
+        here, there = units >= UNITS, (before >= UNITS) & ~same
+        slot = np.where(same, 2 * CLASSES, CLASSES + classes.value[before])
+        return np.concatenate([((units - UNITS) << 8 | slot)[here], ((before - UNITS) << 8 | classes.value[units])[there]]).astype(np.uint64)
+
+    def choose(table: pa.Table) -> pa.Table:
+        codes, n = _summed(*(np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("keys", np.uint64), ("counts", np.int64))))
+        words, row = np.unique((codes >> np.uint64(8)).astype(np.int64), return_inverse=True)
+        chosen = np.zeros(len(words), np.int64)
+        first = np.searchsorted(row, np.arange(len(words) + 1))
+        for i, word in enumerate(words.tolist()):
+            at = slice(first[i], first[i + 1])
+            seen = np.bincount((codes[at] & np.uint64(255)).astype(np.int64), n[at], 2 * CLASSES + 1)
+            after, before, own = seen[:CLASSES], seen[CLASSES:-1], seen[-1]
+            old = classes.value[UNITS + word]
+            between = steps.copy()
+            _add_unit(between, old, -after, -before, -own)
+            gain = _gains(between, after, before, own)
+            chosen[i] = gain.argmax() if gain.max() > gain[old] + 1e-9 else old
+        return pa.table({"word": words, "class": chosen})
+
+    found = (learned.select("text").mapInArrow(_count(buckets, neighbours), "bucket long, keys binary, counts binary")
+             .groupBy("bucket").applyInArrow(choose, "word long, class long").toArrow())
+    of = of.copy()
+    of[UNITS + found.column("word").to_numpy()] = found.column("class").to_numpy()
+    return of
+
+
+def _class_steps(learned: DataFrame, known, of: np.ndarray) -> np.ndarray:
+    """How often each class follows each other in the training text."""
+    classes = learned.sparkSession.sparkContext.broadcast(of)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in chunks(batches):
+            units, _ = _units(_tokens(batch.column("text"))[0], known.value)
+            seen += np.bincount(classes.value[_previous(units)] * CLASSES + classes.value[units], minlength=CLASSES * CLASSES)
+        yield pa.record_batch({"step": np.flatnonzero(seen), "n": seen[seen > 0]})
+
+    found = learned.select("text").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    steps = np.zeros(CLASSES * CLASSES)
+    steps[found.column("step").to_numpy()] = found.column("n").to_numpy()
+    return steps.reshape(CLASSES, CLASSES)
+
+
 def _previous(units: np.ndarray) -> np.ndarray:
     """The unit before each token; a text's end (unit 0) also stands before its first word."""
     return np.concatenate([[0], units[:-1]])
@@ -226,9 +298,6 @@ def exchange_clusters(follow: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
     Starts with units dealt out by frequency; then each unit in turn moves to
     the class where it adds most to the log likelihood, until none moves.
     """
-    def f(x):
-        return x * np.log(np.maximum(x, 1))
-
     order = np.argsort(-follow.sum(0), kind="stable")
     of = np.zeros(len(follow), np.int64)
     of[order] = np.arange(len(follow)) % classes
@@ -241,29 +310,40 @@ def exchange_clusters(follow: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
             old, own = of[unit], follow[unit, unit]
             member[unit, old] = 0
             after, before = follow[unit] @ member, follow[:, unit] @ member
-            between[old] -= after
-            between[:, old] -= before
-            between[old, old] -= own
-            diagonal = np.diag(between)
-            rows = (f(between + after) - f(between)).sum(1) - f(diagonal + after) + f(diagonal)
-            columns = (f(between + before[:, None]) - f(between)).sum(0) - f(diagonal + before) + f(diagonal)
-            left, right = between.sum(1), between.sum(0)
-            gain = (rows + columns + f(diagonal + after + before + own) - f(diagonal)
-                    - f(left + after.sum() + before + own) + f(left) - f(right + before.sum() + after + own) + f(right))
+            _add_unit(between, old, -after, -before, -own)
+            gain = _gains(between, after, before, own)
             new = int(gain.argmax())
             if gain[new] <= gain[old] + 1e-9:
                 new = old
             moved += new != old
             of[unit] = new
             member[unit, new] = 1
-            between[new] += after
-            between[:, new] += before
-            between[new, new] += own
+            _add_unit(between, new, after, before, own)
         if not moved:
             break
     return of
 
 
+def _add_unit(between: np.ndarray, at: int, after: np.ndarray, before: np.ndarray, own: float) -> None:
+    """Add a unit's neighbours to the steps between classes, as a member of class ``at``."""
+    between[at] += after
+    between[:, at] += before
+    between[at, at] += own
+
+
+def _gains(between: np.ndarray, after: np.ndarray, before: np.ndarray, own: float) -> np.ndarray:
+    """What a unit adds to the log likelihood in each class, given the classes after and before it and how often it follows itself."""
+    def f(x):
+        return x * np.log(np.maximum(x, 1))
+
+    diagonal = np.diag(between)
+    rows = (f(between + after) - f(between)).sum(1) - f(diagonal + after) + f(diagonal)
+    columns = (f(between + before[:, None]) - f(between)).sum(0) - f(diagonal + before) + f(diagonal)
+    left, right = between.sum(1), between.sum(0)
+    return (rows + columns + f(diagonal + after + before + own) - f(diagonal)
+            - f(left + after.sum() + before + own) + f(left) - f(right + before.sum() + after + own) + f(right))
+
+
 def _score(buckets: int, known, model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = _task_number() << 32

@@ -47,6 +47,15 @@ def test_classes_predict_unseen_texts_better_than_counts(spark, sf001):
     assert score > 0.97 * base and score < 0
 
 
+def test_every_frequent_word_has_a_class_of_its_own(spark):
+    """Made-up text of 3000 words with one ending, in which words of two kinds take turns."""
+    pick = np.random.default_rng(1)
+    texts = [" ".join(f"{kind}{i}zz" for pair in pick.integers(0, 1500, (1000, 2)) for kind, i in zip("ab", pair)) for _ in range(220)]
+    scored = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True))
+    gain, = scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()
+    assert gain == pytest.approx(math.log10(2), abs=0.02)
+
+
 def test_clusters_separate_what_follows_what():
     """Made-up sequence in which even units only follow odd ones."""
     pick = np.random.default_rng(1)
