@@ -21,8 +21,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_table(separators: bytes, fold_case: bool = False) -> np.ndarray:
-    """What each byte of a text counts as: 0 inside separators, else itself (A-Z as a-z if folded)."""
+    """What each byte of a text counts as: 0 inside separators, else itself (A-Z as a-z if folded).
+
+    A NUL that is no separator counts as 255, which UTF-8 never uses.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     if fold_case:
         table[65:91] += 32
     table[np.frombuffer(separators, np.uint8)] = 0

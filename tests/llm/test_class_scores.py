@@ -31,6 +31,7 @@ def test_word_counts(spark, sf0001, monkeypatch, share):
     monkeypatch.setattr(class_scores, "BUCKET_BYTES", 100_000)
     rows = [(r.doc_id, r.text, r.doc_id % 3 > 0) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     rows += [(-1, None, True), (-2, "", True), (-3, "Só é  só\n", False), (-4, "unseen " * 3000, False)]
+    rows += [(-5, "one\0word \0", True), (-6, "one word one\0word", False)]  # made up: texts with NUL characters
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(3)
     got = {r.doc_id: r for r in score_texts(docs, F.col("training")).collect()}
     wanted = by_brute_force(rows)

@@ -54,3 +54,11 @@ def test_a_row_given_twice_does_not_repeat_itself(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_nul_is_part_of_its_word(spark):
+    """Made-up texts: a passage comes back after a word with NUL characters."""
+    passage = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, passage), (2, f"a\0b\0c {passage} end")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(docs).collect()}
+    assert got == {1: (200, 0, passage), 2: (202, 200, "a\0b\0c end")}
