@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 4 << 20
+_HASHED_AT_ONCE = (1 << 20) - 1
 
 _RNG = np.random.default_rng(20240501)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,7 +40,7 @@ PLAIN = byte_table(BLANKS)
 LOWER = byte_table(BLANKS, fold_case=True)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> np.ndarray:
     steps = np.full(size, _BASE, np.uint64)
     steps[0] = 1
@@ -76,6 +77,18 @@ def _inverse_power(exponent: int) -> np.uint64:
     return np.uint64(pow(int(_BASE), -exponent, 1 << 64))
 
 
+def hash_slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hashes of many slices in ascending order, with tables for about a megabyte of the buffer at a time."""
+    out = np.empty(len(start), np.uint64)
+    i = 0
+    while i < len(start):
+        stop = max(i + 1, int(np.searchsorted(end, start[i] + _HASHED_AT_ONCE, "right")))
+        first = start[i]
+        out[i:stop] = SliceHasher(data[first:end[stop - 1]])(start[i:stop] - first, end[i:stop] - first)
+        i = stop
+    return out
+
+
 class Words:
     """Words of several texts: byte range, text number and hash of each, in order."""
 
@@ -97,7 +110,7 @@ class Words:
         self.counts = np.diff(self.offsets)
         self.bounds = bounds
         if keys:
-            self.key = SliceHasher(self.data)(self.start, self.end)
+            self.key = hash_slices(self.data, self.start, self.end)
 
     def __len__(self) -> int:
         return len(self.start)
@@ -171,3 +184,12 @@ def covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in at least one of the ranges."""
     edges = np.bincount(starts, minlength=size + 1)[:size + 1] - np.bincount(starts + lengths, minlength=size + 1)[:size + 1]
     return np.cumsum(edges)[:size] > 0
+
+
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given slices of a UTF-8 buffer as strings."""
+    size = end - start
+    offsets = np.zeros(len(start) + 1, np.int64)
+    np.cumsum(size, out=offsets[1:])
+    letters = pa.py_buffer(data[ranges(start, size)].tobytes())
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.tobytes()), letters)
