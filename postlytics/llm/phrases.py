@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.llm.fields import bit_field, in_field
 from postlytics.llm.tables import stored
 from postlytics.llm.words import chunks, hash_slices, mix, run_ends, slices, text_bytes
 
@@ -43,7 +44,6 @@ NO_LANGUAGE = "und"
 _CHUNK = 8 << 20
 # Every stripe is cut by its next words into so many parts at most, as those of frequent words are long.
 _PARTS = 16
-_BITS = 27
 _STRIPES = "lang string, prefix string, part int, next array<string>, n array<long>"
 _ENTRIES = "lang string, prefix string, next string, n long"
 # What bytes are: part of a word (0), blank (1) or end of a piece (2).
@@ -73,7 +73,7 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     levels = [stored(stripe_entries(docs, 1, None, min_count), "phrases-1")]
     for size in range(2, longest + 1):
-        known = docs.sparkSession.sparkContext.broadcast(_frequent_bits(levels[-1], size - 1))
+        known = docs.sparkSession.sparkContext.broadcast(_frequent_phrases(levels[-1], size - 1))
         levels.append(stored(stripe_entries(docs, size, known, min_count), f"phrases-{size}"))
     words = levels[0].where("next = ''").select("lang", F.col("n").alias("words"))
     levels[0] = levels[0].where("next != ''")
@@ -181,11 +181,6 @@ def _seeds(languages: list[str]) -> np.ndarray:
     return mix(np.array([zlib.crc32(x.encode()) + 1 for x in languages], np.uint64))
 
 
-def _frequent(known, phrase: np.ndarray) -> np.ndarray:
-    place = phrase >> np.uint64(64 - _BITS)
-    return (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def _count_stripes(size: int, known):
     """Stripes of each piece of input: the next words of every prefix of ``size - 1`` words, with their counts."""
 
@@ -203,7 +198,7 @@ def _count_stripes(size: int, known):
         *_, shorter, phrase = [None, *words.hashes(_seeds(names)[lang], size)]
         at = np.arange(len(phrase))
         if size > 1:
-            there = _frequent(known.value, shorter)
+            there = in_field(known.value, shorter)
             at = np.flatnonzero((words.piece[:len(phrase)] == words.piece[size - 1:]) & there[:-1])
             # The part without the first word begins one word later.
             at = at[there[at + 1]]
@@ -258,23 +253,16 @@ def _merge_stripes(min_count: int):
     return merge
 
 
-def _frequent_bits(level: DataFrame, size: int) -> np.ndarray:
-    """A field of 2^27 bits in which the places of all phrases of a level are set; 16 MB whatever their number."""
+def _frequent_phrases(level: DataFrame, size: int) -> np.ndarray:
+    """The bit field of all phrases of a level, which have ``size`` words."""
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("lang").dictionary_encode()
             raw, _ = text_bytes(_lines(batch.column("phrase")))
             if len(raw):
                 *_, phrase = _Pieces(raw).hashes(np.repeat(_seeds(names.dictionary.to_pylist())[names.indices.to_numpy()], size), size)
-                yield pa.record_batch({"place": (phrase[::size] >> np.uint64(64 - _BITS)).astype(np.int64) + 1})  # Spark's bitmaps begin at 1
+                yield pa.record_batch({"hash": phrase[::size].view(np.int64)})
 
     phrases = _phrases(level.where("next != ''"), size).select("lang", "phrase")
-    found = phrases.mapInArrow(places, "place long")
-    fields = found.groupBy(F.bitmap_bucket_number("place").alias("field")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    out = np.zeros(1 << (_BITS - 3), np.uint8)
-    for row in fields.toLocalIterator():
-        bits = np.frombuffer(row["bits"], np.uint8)
-        start = (row["field"] - 1) * len(bits)
-        out[start:start + len(bits)] |= bits
-    return out
+    return bit_field(phrases.mapInArrow(hashes, "hash long"), "hash")

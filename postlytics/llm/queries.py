@@ -17,8 +17,11 @@ from postlytics.llm.line_quality import judge_quality
 from postlytics.llm.main_text import extract_main_text
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.near_duplicates import near_duplicate_classes
+from postlytics.llm.phrases import mine_phrases
+from postlytics.llm.pieces import encode_pieces
 from postlytics.llm.repeated_passages import remove_repeated_passages
 from postlytics.llm.secrets import KINDS, find_secrets
+from postlytics.llm.spelling import MIN_COUNT, MIN_LENGTH, count_words, spelling_variants
 from postlytics.llm.token_files import read_tokens, write_tokens
 
 
@@ -98,3 +101,22 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def main_text(spark: SparkSession, base: str) -> DataFrame:
     """Per web page: its article as plain text."""
     return extract_main_text(_table(spark, base, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Per language: its strongest phrases of two to four words, with the counts behind their scores."""
+    return mine_phrases(_table(spark, base, "documents"))
+
+
+def piece_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how many ids its text has under a SentencePiece model, and digests of the ids and of the text they give."""
+    encoded = encode_pieces(_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def spelling(spark: SparkSession, base: str) -> DataFrame:
+    """Per word of seven letters or more: the more usual word that it is a variant of. Some words are mistyped on purpose."""
+    counts = count_words(_table(spark, base, "documents"))
+    return spelling_variants(counts.where((F.char_length("word") >= MIN_LENGTH) & (F.col("n") >= MIN_COUNT)))
