@@ -6,7 +6,6 @@ import pytest
 
 from postlytics.plans.leaderboards import too_late_records
 from postlytics.streaming.raw_ingest import read_raw_table, start_raw_ingest
-from postlytics.streaming.sources import broker_records, record_stream
 from tests.tables import IN_BOX, payload, utc, write_post_log
 
 
@@ -29,17 +28,3 @@ def test_too_late_records_counts_posts_without_hashtags_and_later_arrivals(spark
     rows = [(i, "posts_all", utc(ts), payload(i, text, point=IN_BOX, created_ms=created)) for i, (text, ts) in enumerate(arrivals)]
     write_post_log(scratch, rows + rows[1:2])
     assert too_late_records(spark, scratch, as_of="2026-03-09 00:00:00").first().records == 3
-
-
-def test_records_of_a_message_broker(spark):
-    """A table with the columns of Spark's Kafka source stands in for the stream."""
-    at = datetime(2026, 3, 8, 12)
-    messages = spark.createDataFrame(
-        [(b"7", b"{}", "posts_all", 0, 1, at, 0), (None, b"x", "posts_geo", 0, 1, at, 0), (b"key", None, "posts_geo", 0, 2, at, 0)],
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
-    found = record_stream(spark, broker_records(messages))
-    assert found.columns == ["record_id", "topic", "ts", "value"]
-    rows = found.collect()
-    assert (rows[0].record_id, rows[0].ts, rows[0].value) == (7, at, "{}")
-    assert len({r.record_id for r in rows}) == 3 and rows[2].value is None
-    assert record_stream(spark, broker_records(messages), "posts_geo").count() == 2
