@@ -28,12 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from postlytics.functions.text import HASHTAG, MENTION
 from postlytics.operators.sentiment import lexicon_maps
 from postlytics.sources.tables import read_table
-from postlytics.config import DEFAULT_WINDOW_SECONDS
-from postlytics.streaming.feed import FEED_MESSAGE_SCHEMA, feed_messages
+from postlytics.streaming.feed import feed_messages, feed_table, read_feed
 from postlytics.streaming.leaderboards import LeaderboardProcessor, current_leaderboard
 from postlytics.streaming.preview import PreviewSink
 from postlytics.streaming.sources import record_stream, unique_records
-from postlytics.streaming.store import write_batch
 
 
 class AppProcessor:
@@ -42,7 +40,7 @@ class AppProcessor:
     def __init__(self, state_dir: str, scores, preview: PreviewSink | None = None):
         state = state_dir.rstrip("/")
         self.boards = LeaderboardProcessor(f"{state}/leaderboards", scores=scores, preview=preview)
-        self.feed_root = f"{state}/feed"
+        self.feed = feed_table(f"{state}/feed")
         self.scores = scores
         self.preview = preview
 
@@ -52,7 +50,7 @@ class AppProcessor:
             batch.count()
             self.boards(batch, batch_id)
             messages = feed_messages(batch, self.scores)
-            write_batch(messages, self.feed_root, batch_id)
+            self.feed.append(messages, batch_id)
             if self.preview is not None:
                 self.preview.show("sentiment", messages, batch_id)
         finally:
@@ -71,8 +69,7 @@ def start_stream_app(spark: SparkSession, source: str, tables: str, state_dir: s
     if scores is None:
         raise ValueError("lexicon too large to score a stream; use the batch backfill")
     preview = PreviewSink(f"{state}/previews", preview_rows) if preview_rows else None
-    records = unique_records(record_stream(spark, source, None, max_files_per_trigger, fmt),
-                             f"{DEFAULT_WINDOW_SECONDS} seconds")
+    records = unique_records(record_stream(spark, source, None, max_files_per_trigger, fmt))
     writer = (records.writeStream.foreachBatch(AppProcessor(state, scores, preview))
               .option("checkpointLocation", f"{state}/checkpoints/app"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -97,7 +94,7 @@ def app_outputs(spark: SparkSession, state_dir: str) -> DataFrame:
         board = current_leaderboard(spark, f"{state}/leaderboards", kind)
         parts.append(board.agg(F.count(F.lit(1)).alias("rows"), F.max("as_of").alias("as_of"))
                      .select(F.lit(f"{kind}_leaderboard").alias("output"), "rows", "as_of"))
-    feed = spark.read.parquet(f"{state}/feed").select(F.from_json("value", FEED_MESSAGE_SCHEMA).alias("m"), "ts")
+    feed = read_feed(spark, f"{state}/feed")
     parts.append(feed.agg(F.count(F.lit(1)).alias("rows"), F.max("ts").alias("as_of"))
                  .select(F.lit("sentiment_feed").alias("output"), "rows", "as_of"))
     out = parts[0]

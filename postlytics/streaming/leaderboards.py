@@ -6,18 +6,18 @@ Design (panes, after "No Pane, No Gain", Li et al., SIGMOD Record 2005):
    keyed by record_id; its state lives in the query checkpoint.
 2. Each micro-batch is parsed once. Every record adds one arrival to the
    2-second pane of its ts, and every hashtag or mention of a kept post adds
-   one occurrence to that pane; a single aggregate writes these counts to
-   ``panes/batch_id=N``. The write is idempotent per batch, so a replayed
-   batch rewrites its own folder.
+   one occurrence to that pane; a single aggregate writes these counts.
 3. as_of is the end of the pane holding the newest arrival seen. The
-   snapshot sums the panes inside [as_of - 24 h, as_of), takes the top
-   ``n`` per kind and writes ``snapshots/batch_id=N/kind=<kind>``. A kind
-   whose window is empty gets no folder, so readers keep its previous
-   snapshot.
+   snapshot sums the panes inside [as_of - 24 h, as_of) and takes the top
+   ``n`` per kind. A kind whose window is empty keeps its previous snapshot.
 4. Every ``compact_every`` batches the panes still inside the window are
-   rewritten into ``compacted/upto=N``. A snapshot reads that folder plus
-   the batch folders after it, by explicit path, so the work per batch is
-   bounded by the window's panes, never by the number of batches run.
+   rewritten as one folder. A snapshot reads that folder plus the batches
+   after it, so the work per batch is bounded by the window's panes.
+
+The store does not grow: folders are slots that later batches overwrite once
+nothing needs them. Batches take ``SLOTS`` pane folders in turn, compactions and
+snapshots two each, so the newest complete one is never overwritten. A
+replayed batch writes its own slot again.
 
 A record arriving late still counts while its pane lies in the window,
 because panes are keyed by the record's own arrival time, not the batch.
@@ -44,10 +44,11 @@ from postlytics.sources.tables import spread
 from postlytics.sources.payload import parse_records
 from postlytics.streaming.preview import PreviewSink
 from postlytics.streaming.sources import record_stream, unique_records
-from postlytics.streaming.store import batch_path, complete_batches, numbered_folders, write_batch
+from postlytics.streaming.store import complete_slots, slot_path, write_slot
 
 SNAPSHOT_SCHEMA = "as_of timestamp, rank int, token string, n bigint"
-PANE_SCHEMA = "pane_start timestamp, kind string, token string, n bigint"
+PANE_SCHEMA = "pane_start timestamp, kind string, token string, n bigint, batch bigint"
+SLOTS = 64
 ARRIVAL = "_arrival"
 
 
@@ -99,10 +100,15 @@ class LeaderboardProcessor:
         self.languages = tuple(languages)
         self.scores = scores
         self.preview = preview
+        if not 0 < compact_every <= SLOTS // 2:
+            raise ValueError(f"compact_every must be from 1 to {SLOTS // 2}")
         self.compact_every = compact_every
         self.files_per_batch = files_per_batch
         self._newest_us: int | None = None
         self._clock_batch: int | None = None
+        # The last batch that each compaction slot holds, and the published board of each kind.
+        self._compacted: dict[int, int] = {}
+        self._boards: dict[str, list[tuple]] = {}
 
     @property
     def panes_root(self) -> str:
@@ -130,7 +136,7 @@ class LeaderboardProcessor:
         counts = batch_pane_counts(observed, self.kinds, self.pane_seconds, self.region, self.languages)
         # A batch's pane counts are small; a few files per batch keep the
         # store from filling with tiny files at a 2-second trigger.
-        write_batch(counts.coalesce(self.files_per_batch), self.panes_root, batch_id)
+        write_slot(counts.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(self.files_per_batch), self.panes_root, batch_id % SLOTS)
         if self.preview is not None:
             batch.unpersist()
         newest = clock.get.get("newest")
@@ -139,25 +145,34 @@ class LeaderboardProcessor:
             # Without new arrivals as_of and every count stay as they were,
             # so the published snapshot is still current.
             self.publish(spark, batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        if (batch_id + 1) % self.compact_every == 0:
             self.compact(spark, batch_id)
 
     # -- the clock ---------------------------------------------------------
 
     def _advance_clock(self, spark: SparkSession, batch_id: int, batch_newest_us: int | None) -> None:
         """Start of the pane holding the newest arrival over batches <=
-        batch_id. Kept in memory; after a restart it is rebuilt once from
-        the arrival rows of the stored panes."""
+        batch_id. Kept in memory; after a restart it is read once from the
+        newest compaction and the batches after it."""
         pane_us = self.pane_seconds * 1_000_000
         if self._clock_batch != batch_id - 1:
-            paths = self._pane_paths(spark, batch_id - 1, all_batches=True)
-            self._newest_us = self._read(spark, paths).where(F.col("kind") == ARRIVAL).agg(
+            self._resume(spark, batch_id)
+            self._newest_us = self._panes(spark, batch_id - 1).where(F.col("kind") == ARRIVAL).agg(
                 F.max(F.unix_micros("pane_start"))).first()[0]
         if batch_newest_us is not None:
             pane = batch_newest_us - batch_newest_us % pane_us
             self._newest_us = pane if self._newest_us is None else max(self._newest_us, pane)
         self._clock_batch = batch_id
 
+    def _resume(self, spark: SparkSession, batch_id: int) -> None:
+        """Read what an earlier run has stored before ``batch_id``."""
+        held = {slot: self._read(spark, [slot_path(self.compacted_root, slot)]).agg(F.max("batch")).first()[0]
+                for slot in complete_slots(spark, self.compacted_root)}
+        self._compacted = {slot: upto for slot, upto in held.items() if upto is not None and upto < batch_id}
+        self._boards = {}
+        for row in _newest_snapshot(spark, self.state_dir).collect():
+            self._boards.setdefault(row["kind"], []).append(tuple(row))
+
     # -- reading the pane store --------------------------------------------
 
     def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -165,30 +180,14 @@ class LeaderboardProcessor:
             return spark.createDataFrame([], PANE_SCHEMA)
         return spark.read.schema(PANE_SCHEMA).parquet(*paths)
 
-    def _compaction(self, spark: SparkSession, batch_id: int) -> int | None:
-        """Newest complete compaction before batch_id. A replayed batch skips
-        its own, which it is about to overwrite."""
-        done = [u for u in numbered_folders(spark, self.compacted_root, "upto") if u < batch_id]
-        return done[-1] if done else None
-
-    def _pane_paths(self, spark: SparkSession, batch_id: int, all_batches: bool = False) -> list[str]:
-        """The newest compaction plus the batch folders written after it.
-
-        Batch ids are consecutive, so the folders are named, not listed.
-        Only after a restart (``all_batches``) is the whole store listed,
-        once, to rebuild the clock.
-        """
-        if all_batches:
-            return [batch_path(self.panes_root, b) for b in complete_batches(spark, self.panes_root)
-                    if b <= batch_id]
-        upto = self._compaction(spark, batch_id)
-        first = 0 if upto is None else upto + 1
-        paths = [] if upto is None else [f"{self.compacted_root}/upto={upto}"]
-        for b in range(first, batch_id + 1):
-            path = batch_path(self.panes_root, b)
-            if path_exists(spark, path + "/_SUCCESS"):
-                paths.append(path)
-        return paths
+    def _panes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Panes of all batches up to ``batch_id``: the newest compaction before it and the batches after that."""
+        earlier = {upto: slot for slot, upto in self._compacted.items() if upto < batch_id}
+        upto = max(earlier, default=-1)
+        paths = [slot_path(self.compacted_root, earlier[upto])] if earlier else []
+        paths += [slot_path(self.panes_root, b % SLOTS) for b in range(max(upto + 1, batch_id - SLOTS + 1), batch_id + 1)]
+        panes = self._read(spark, [path for path in paths if path_exists(spark, path + "/_SUCCESS")])
+        return panes.where(F.col("batch").between(upto, batch_id))
 
     def _window(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, Column] | None:
         if self._newest_us is None:
@@ -197,8 +196,7 @@ class LeaderboardProcessor:
         as_of_us = self._newest_us + pane_us
         as_of = F.timestamp_micros(F.lit(as_of_us))
         start = F.timestamp_micros(F.lit(as_of_us - self.window_seconds * 1_000_000))
-        panes = self._read(spark, self._pane_paths(spark, batch_id))
-        return panes.where((F.col("pane_start") >= start) & (F.col("pane_start") < as_of)), as_of
+        return self._panes(spark, batch_id).where((F.col("pane_start") >= start) & (F.col("pane_start") < as_of)), as_of
 
     # -- publishing and compaction -----------------------------------------
 
@@ -210,25 +208,29 @@ class LeaderboardProcessor:
         panes, as_of = window
         counts = panes.where(F.col("kind").isin(*self.kinds)).groupBy("kind", "token").agg(F.sum("n").alias("n"))
         boards = top_n_per_group(counts, ["kind"], self.n).select("kind", as_of.alias("as_of"), "rank", "token", "n")
-        (boards.repartition(1).write.mode("overwrite").partitionBy("kind")
-         .parquet(batch_path(self.snapshots_root, batch_id)))
+        # At most n rows of each kind.
+        found: dict[str, list[tuple]] = {}
+        for row in boards.collect():
+            found.setdefault(row["kind"], []).append(tuple(row))
+        self._boards |= found
+        rows = [row for board in self._boards.values() for row in board]
+        if rows:
+            slots = complete_slots(spark, self.snapshots_root)
+            write_slot(spark.createDataFrame(rows, f"kind string, {SNAPSHOT_SCHEMA}").coalesce(1), self.snapshots_root, 1 - slots[-1] if slots else 0)
         if self.preview is not None:
             for kind in self.kinds:
                 board = current_leaderboard(spark, self.state_dir, kind)
                 self.preview.show(f"{kind}_leaderboard", board, batch_id, order=["rank"])
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Rewrite the panes still inside the window (and the newest arrival)
-        into ``compacted/upto=batch_id``."""
+        """Rewrite the panes still inside the window as one folder; the window always holds the newest arrival."""
         window = self._window(spark, batch_id)
         if window is None:
             return
-        panes, _ = window
-        newest = F.timestamp_micros(F.lit(self._newest_us))
-        clock = self._read(spark, self._pane_paths(spark, batch_id)).where(
-            (F.col("kind") == ARRIVAL) & (F.col("pane_start") == newest))
-        merged = panes.unionByName(clock).groupBy("pane_start", "kind", "token").agg(F.sum("n").alias("n"))
-        merged.write.mode("overwrite").parquet(f"{self.compacted_root}/upto={batch_id}")
+        merged = window[0].groupBy("pane_start", "kind", "token").agg(F.sum("n").alias("n"))
+        slot = batch_id // self.compact_every % 2
+        write_slot(merged.withColumn("batch", F.lit(batch_id).cast("long")), self.compacted_root, slot)
+        self._compacted[slot] = batch_id
 
 
 def start_live_leaderboards(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
@@ -247,9 +249,10 @@ def start_live_leaderboards(spark: SparkSession, source: str, state_dir: str, ch
 
 def current_leaderboard(spark: SparkSession, state_dir: str, kind: str) -> DataFrame:
     """The newest published snapshot of one kind: as_of, rank, token, n."""
-    root = f"{state_dir.rstrip('/')}/snapshots"
-    for b in reversed(complete_batches(spark, root)):
-        path = f"{batch_path(root, b)}/kind={kind}"
-        if path_exists(spark, path):
-            return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-    return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return _newest_snapshot(spark, state_dir).where(F.col("kind") == kind).drop("kind")
+
+
+def _newest_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
+    root, schema = f"{state_dir.rstrip('/')}/snapshots", f"kind string, {SNAPSHOT_SCHEMA}"
+    slots = complete_slots(spark, root)
+    return spark.read.schema(schema).parquet(slot_path(root, slots[-1])) if slots else spark.createDataFrame([], schema)

@@ -92,7 +92,7 @@ def test_feed_exactly_once_across_restart(spark, folders, tmp_path):
                              available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in read_feed(spark, state + "/feed").collect())
     expected = sorted(tuple(r) for r in sentiment_map(spark, tables)
-                      .select("record_id", "lon", "lat", "polarity", "label").collect())
+                      .select("record_id", "ts", "lon", "lat", "polarity", "label").collect())
     assert got == expected and len(got) == 3
 
 
