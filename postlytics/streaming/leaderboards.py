@@ -235,14 +235,18 @@ class LeaderboardProcessor:
 
 def start_live_leaderboards(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
                             trigger: str = "2 seconds", available_now: bool = False,
-                            max_files_per_trigger: int | None = None, fmt: str = "parquet",
+                            max_files_per_trigger: int | None = None, fmt: str = "parquet", name: str | None = None,
                             **processor_args) -> StreamingQuery:
-    """Start the streaming query that keeps both leaderboards current."""
+    """Start the streaming query that keeps both leaderboards current.
+
+    ``name`` is its name in progress events; two queries that run at the same
+    time need different ones.
+    """
     processor = LeaderboardProcessor(state_dir, **processor_args)
     horizon = f"{processor.window_seconds} seconds"
     records = unique_records(record_stream(spark, source, TOPIC_ALL, max_files_per_trigger, fmt), horizon)
     writer = (records.writeStream.foreachBatch(processor).option("checkpointLocation", checkpoint)
-              .queryName(f"leaderboards-{abs(hash(state_dir)) % 10**8}"))
+              .queryName(name or ("live_influencers" if processor.kinds == (MENTION,) else "live_trending")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 

@@ -25,7 +25,7 @@ _COVERS = "in_part string, upto bigint"
 
 @dataclass(frozen=True)
 class PartTable:
-    """``key`` are the columns that identify a row, ``part`` an SQL expression for the part it lies in."""
+    """``part`` is an SQL expression for the part of a row. ``key`` are the columns that identify it, none where all rows count."""
 
     root: str
     schema: str
@@ -99,7 +99,9 @@ class PartTable:
         rewritten = self._load(spark, "rewrites", "rewrite").where(wanted).join(current, ["in_part", "rewrite"], "left_semi").drop("rewrite")
         batches = batches.join(current, "in_part", "left")
         # The stream may come late to a row that a rewrite already took from the stream's source.
-        later = batches.where("batch_id > upto").join(rewritten.select(*self.key), list(self.key), "left_anti")
+        later = batches.where("batch_id > upto")
+        if self.key:
+            later = later.join(rewritten.select(*self.key), list(self.key), "left_anti")
         added = batches.where("upto is null").unionByName(later)
         return added.select(rewritten.columns).unionByName(rewritten)
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 import pandas as pd
 
-TABLES = ("post_log", "legacy_feed", "post_labels", "sentiment_lexicon", "sentiment_modifiers")
+TABLES = ("post_log", "legacy_feed", "post_labels", "sentiment_lexicon", "sentiment_modifiers", "post_replies", "stream_progress")
 
 
 def duck(base: str, sql: str) -> list[tuple]:

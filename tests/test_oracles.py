@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from postlytics.plans import feed, labels, leaderboards, posts, sentiment
+from postlytics.plans import feed, labels, leaderboards, monitoring, places, posts, sentiment, threads, tiles
 from tests.oracle import assert_same
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     (feed.feed_label_check, feed.FEED_LABEL_CHECK_SQL),
     (labels.label_consensus, labels.LABEL_CONSENSUS_SQL),
     (labels.lexicon_label_agreement, labels.LEXICON_LABEL_AGREEMENT_SQL),
+    (places.feed_place_mood, places.FEED_PLACE_MOOD_SQL),
+    (threads.reply_threads, threads.REPLY_THREADS_SQL),
+    (tiles.feed_map_tiles, tiles.FEED_MAP_TILES_SQL),
+    (monitoring.producer_outages, monitoring.PRODUCER_OUTAGES_SQL),
+    (monitoring.stream_latency_report, monitoring.STREAM_LATENCY_REPORT_SQL),
 ]
 
 
