@@ -13,7 +13,7 @@ follow it. All that the mining needs comes from these stripes:
 Stripes are made for prefixes of no word first, then of one word, two and so
 on. A phrase can only be frequent if both its parts without the last and
 without the first word are, so each pass leaves out all others. A bit field of
-fixed size tells the tasks which parts are frequent. It never misses one; where
+bounded size tells the tasks which parts are frequent. It never misses one; where
 it errs, a rare phrase is counted in vain and dropped afterwards.
 """
 
@@ -42,9 +42,11 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 _CHUNK = 8 << 20
-# Every stripe is cut by its next words into so many parts at most, as those of frequent words are long.
-_PARTS = 16
-_STRIPES = "lang string, prefix string, part int, next array<string>, n array<long>"
+# Stripes of the empty prefix and of prefixes with this share of all words are long, so they are cut by their next words.
+_LONG_STRIPE = 1 / 2000
+_PARTS = 64
+# The next words stand in one string with blanks between them, their counts (32 bits each) side by side.
+_STRIPES = "lang string, prefix string, part int, next string, n binary"
 _ENTRIES = "lang string, prefix string, next string, n long"
 # What bytes are: part of a word (0), blank (1) or end of a piece (2).
 _KIND = np.zeros(256, np.uint8)
@@ -72,17 +74,19 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     levels = [stored(stripe_entries(docs, 1, None, min_count), "phrases-1")]
+    words = levels[0].where("next = ''").agg(F.sum("n")).first()[0] or 0
     for size in range(2, longest + 1):
-        known = docs.sparkSession.sparkContext.broadcast(_frequent_phrases(levels[-1], size - 1))
+        long = F.col("n") >= words * _LONG_STRIPE
+        known = docs.sparkSession.sparkContext.broadcast([_phrase_field(phrases, size - 1) for phrases in (levels[-1], levels[-1].where(long))])
         levels.append(stored(stripe_entries(docs, size, known, min_count), f"phrases-{size}"))
-    words = levels[0].where("next = ''").select("lang", F.col("n").alias("words"))
+    totals = levels[0].where("next = ''").select("lang", F.col("n").alias("words"))
     levels[0] = levels[0].where("next != ''")
     counts = reduce(DataFrame.union, (_phrases(level, i + 1) for i, level in enumerate(levels)))
     scored = _strongest_cuts(counts).join(_longer(counts), ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * SUBSUMED))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
+    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
 
 
 def stripe_entries(docs: DataFrame, size: int, known, min_count: int) -> DataFrame:
@@ -198,7 +202,8 @@ def _count_stripes(size: int, known):
         *_, shorter, phrase = [None, *words.hashes(_seeds(names)[lang], size)]
         at = np.arange(len(phrase))
         if size > 1:
-            there = in_field(known.value, shorter)
+            frequent, long = known.value
+            there = in_field(frequent, shorter)
             at = np.flatnonzero((words.piece[:len(phrase)] == words.piece[size - 1:]) & there[:-1])
             # The part without the first word begins one word later.
             at = at[there[at + 1]]
@@ -207,20 +212,25 @@ def _count_stripes(size: int, known):
         last = at + size - 1
         part = (found % np.uint64(_PARTS)).astype(np.int32)
         prefix = shorter[at] if size > 1 else lang[at].astype(np.uint64)
+        if size > 1:
+            part[~in_field(long, prefix)] = 0
         order = np.lexsort((part, prefix))
         at, last, part, prefix, n = at[order], last[order], part[order], prefix[order], n[order]
         begin, length = run_ends(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1]))[:len(at)])
         own = at[begin]
         before = (slices(words.letters, words.start[own], words.end[own + size - 2]) if size > 1 else pa.array([""] * len(own), pa.large_string()))
-        offsets = pa.array(np.append(begin, len(at)), pa.int32())
+        # Every word but a stripe's last keeps the blank after it.
+        blank = np.ones(len(at), np.int64)
+        blank[begin + length - 1] = 0
+        offsets = pa.py_buffer((4 * np.append(begin, len(at))).astype(np.int32).tobytes())
         yield pa.record_batch({
             "lang": pa.array(names, pa.string()).take(pa.array(lang[own])), "prefix": before.cast(pa.string()), "part": part[begin],
-            "next": pa.ListArray.from_arrays(offsets, slices(words.letters, words.start[last], words.end[last]).cast(pa.string())),
-            "n": pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))})
+            "next": slices(words.letters, words.start[last], words.end[last] + blank, begin).cast(pa.string()),
+            "n": pa.Array.from_buffers(pa.binary(), len(own), [None, offsets, pa.py_buffer(n.astype(np.int32).tobytes())])})
         if size == 1:
             total = np.bincount(lang, minlength=len(names))
             yield pa.record_batch({"lang": pa.array(names, pa.string()), "prefix": pa.array([""] * len(names)), "part": pa.array([-1] * len(names), pa.int32()),
-                                   "next": pa.array([[""]] * len(names)), "n": pa.array([[int(x)] for x in total])})
+                                   "next": pa.array([""] * len(names)), "n": pa.array([np.int32(x).tobytes() for x in total], pa.binary())})
 
     return count
 
@@ -234,8 +244,9 @@ def _merge_stripes(min_count: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            row = pc.list_parent_indices(batch.column("next"))
-            entries = pa.table([*(batch.column(k).take(row) for k in key), batch.column("next").flatten(), batch.column("n").flatten()], [*key, "next", "n"])
+            following = pc.split_pattern(batch.column("next"), " ")
+            row, counts = pc.list_parent_indices(following), np.frombuffer(text_bytes(batch.column("n"))[0], np.int32)
+            entries = pa.table([*(batch.column(k).take(row) for k in key), following.flatten(), pa.array(counts, pa.int64())], [*key, "next", "n"])
             entries = added(entries if held is None else pa.concat_tables([held, entries]))
             last = reduce(pc.and_, (pc.equal(entries[k], batch.column(k)[-1]) for k in key))
             held = entries.filter(last)
@@ -253,7 +264,7 @@ def _merge_stripes(min_count: int):
     return merge
 
 
-def _frequent_phrases(level: DataFrame, size: int) -> np.ndarray:
+def _phrase_field(level: DataFrame, size: int) -> np.ndarray:
     """The bit field of all phrases of a level, which have ``size`` words."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

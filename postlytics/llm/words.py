@@ -186,10 +186,10 @@ def covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edges)[:size] > 0
 
 
-def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The given slices of a UTF-8 buffer as strings."""
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray | None = None) -> pa.Array:
+    """The given slices of a UTF-8 buffer as strings; those from one place in ``first`` to the next make one string."""
     size = end - start
-    offsets = np.zeros(len(start) + 1, np.int64)
-    np.cumsum(size, out=offsets[1:])
+    bounds = np.append(0, np.cumsum(size))
+    offsets = bounds if first is None else bounds[np.append(first, len(start))]
     letters = pa.py_buffer(data[ranges(start, size)].tobytes())
-    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.tobytes()), letters)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64).tobytes()), letters)
