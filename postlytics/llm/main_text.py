@@ -33,24 +33,31 @@ MIN_IMPORTANCE_IN_ARTICLE = 0.1
 BROADCAST_BYTES = 16 << 20
 
 # Elements whose content is never shown as text.
-HIDDEN = "script style noscript template textarea title iframe svg object select math"
+HIDDEN = "script style noscript template textarea title iframe svg object select"
 # Elements that are not part of an article, by their meaning.
 APART = set("nav header footer aside form menu dialog button head".split())
 APART_ROLES = set("navigation banner contentinfo complementary search dialog alert form".split())
-# Words in a class or id that tell the same.
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|footer|"
-    r"header|masthead|comments?|respond|disqus\w*|share|social|related|newsletter|subscribe|pagination|pager)(?:$|[\s_-])", re.I)
+MAIN_WORDS = {"article", "post", "entry"}
+# A class or id tells the same if it consists of words of the first kind and, around them, of the second kind only.
+APART_WORDS = set("ad ads advert adverts advertisement advertising banner sponsor sponsored sponsors promo promos promotion cookie cookies consent notice popup "
+                  "modal nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead comment comments respond disqus share sharing "
+                  "social related newsletter subscribe pagination pager".split())
+PLAIN_WORDS = set("site page main top bottom left right primary secondary global mobile reader user the list item items box bar block wrapper wrap container "
+                  "inner outer widget area section links buttons icons posts stories signup slot unit thread".split()) | MAIN_WORDS
 MAIN = {"article", "main"}
+# Their names describe the page, not what they hold.
+WHOLE = MAIN | {"html", "body"}
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # A new element of the first kind ends an open one of these kinds.
 ENDS = {"li": {"li", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}}
 
+# Quotes only count around a whole value; where the closing one is missing, the tag ends at its first >.
+_REST = r"""(?:=\s*"[^"]*"(?=[\s/>])|=\s*'[^']*'(?=[\s/>])|[^>])*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + HIDDEN.replace(" ", "|") + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])" + _REST + r"(?<=/)>|<(?P<hidden>" + HIDDEN.replace(" ", "|") + r")(?=[\s/>])" + _REST + r">.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>" + _REST + r")(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
@@ -135,7 +142,8 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
             text.append(" ")
         names = _NAMES.findall(m["rest"]) if tag and not m["close"] and m["rest"] else ()
         about = " ".join(a or b or c for _, a, b, c in names)
-        apart = tag in APART or bool(names) and _is_apart(names)
+        # An article's own header holds its title.
+        apart = tag in APART and not (tag == "header" and stack[-1][3]) or tag not in WHOLE and bool(names) and _is_apart(names)
         if not tag or tag not in BLOCKS and not (apart and tag not in EMPTY) and not (m["close"] and any(tag == s[0] for s in stack)):
             continue
         close_block()
@@ -156,7 +164,13 @@ def blocks(html: str) -> list[tuple[str, str, bool]]:
 
 def _is_apart(names: list[tuple[str, str, str, str]]) -> bool:
     for name, *values in names:
-        value = "".join(values)
-        if name.lower() == "hidden" or (value.lower() in APART_ROLES if name.lower() == "role" else APART_NAMES.search(value)):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" or (value in APART_ROLES if name == "role" else any(map(_names_frame, value.split()))):
             return True
     return False
+
+
+def _names_frame(name: str) -> bool:
+    words = {word for word in re.split(r"[-_\d]+", name) if word}
+    title = "header" in words and words & MAIN_WORDS
+    return bool(words & APART_WORDS) and words <= APART_WORDS | PLAIN_WORDS and not title

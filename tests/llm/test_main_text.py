@@ -14,7 +14,13 @@ from postlytics.llm.main_text import blocks, extract_main_text
     ("<p title='a>b'>shown</p><script>var t='</p>';</script><style>p{}</style>&copy; &#233;&nbsp;x", ["shown", "© é x"]),
     ("<ul><li>1<li>2</ul><div id=comments><p>no</div><div class='adventure'>yes</div>", ["1", "2", "yes"]),
     ("<article><p>cut &am", ["cut &am"]), ("a < b <", ["a < b <"]), ("<section class='post-comments'><div>no</div></section><p>end", ["end"]),
-    ("<span class='share'>no</span><p>yes <em>very</em>", ["yes very"])])
+    ("<span class='share'>no</span><p>yes <em>very</em>", ["yes very"]),
+    ("<body class='single has-sidebar'><article class='post comments-open'>a<p class='share-price'>b<p id='social-history'>c", ["a", "b", "c"]),
+    ("<body class='sidebar'><main id='share'>a</main><div class='site-header'>x</div><div class='ad-slot-2'>y</div>", ["a"]),
+    ("a <svg/> b <svg width='1'/>c<svg><text>no</text></svg> d", ["a b c d"]),
+    ("<p it's>one<p>it's two<p>three", ["one", "it's two", "three"]),
+    ("<p>see <a title=\"x>this</a> <a href=\"y\">page</a>", ["see this page"]),
+    ("<header>no</header><article><header class='entry-header'><h1>T</h1></header>so <math><mi>x</mi></math> is</article>", ["T", "so x is"])])
 def test_blocks(page, lines):
     assert [line for _, line, _ in blocks(page)] == lines
 
