@@ -45,16 +45,33 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOC
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            lines = Lines(batch.column("text"))
-            content = lines.words * decode(model.value, lines)
-            share = _per(content, lines.first) / np.maximum(1, lines.counts["n_words"])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), **lines.counts, "content_share": share})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), **verdicts(model.value, batch.column("text"))})
 
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    counted = docs.select("doc_id", "text").mapInArrow(
-        judge, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, content_share double")
-    return (counted.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= MIN_CONTENT_SHARE)))
+    return docs.select("doc_id", "text").mapInArrow(
+        judge, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, content_share double, kept boolean")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns, in a single pass over the texts.
+
+    Each row is judged by its own text, whatever its ``doc_id``.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield batch.filter(pa.array(verdicts(model.value, batch.column("text"))["kept"]))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
+def verdicts(model: LineModel | None, texts: pa.Array) -> dict[str, np.ndarray]:
+    """Counts and verdict for each text."""
+    lines = Lines(texts)
+    n_words = lines.counts["n_words"]
+    failed = (n_words < MIN_WORDS) | (100 * lines.counts["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)
+    share = _per(lines.words * decode(model, lines), lines.first) / np.maximum(1, n_words)
+    return {**lines.counts, "base_failed": failed, "content_share": share, "kept": ~failed & (share >= MIN_CONTENT_SHARE)}
 
 
 class Lines:
@@ -152,7 +169,12 @@ class LineModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int) -> LineModel | None:
-    """Fit the chain to a bounded sample: lines of good documents are content, of bad ones boilerplate."""
+    """Fit the chain to a bounded sample: lines of good documents are content, of bad ones boilerplate.
+
+    Labels of whole documents never change from one line to the next. Parts
+    of good and bad documents are therefore also joined to mixed ones, which
+    teach the chain how content and boilerplate follow each other.
+    """
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
               .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "quality").toArrow()
@@ -160,8 +182,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int) -> LineModel | None:
     if len(np.unique(quality)) < 2:
         return None
     parts = [Lines(part.column("text")) for part in chunks(iter(rows.combine_chunks().to_batches()), limit=1 << 20)]
-    lines = Sample(np.concatenate([p.features for p in parts]), np.cumsum([0, *(n for p in parts for n in np.diff(p.first))]))
-    truth = np.repeat(quality, np.diff(lines.first))
+    first = np.cumsum([0, *(n for p in parts for n in np.diff(p.first))])
+    texts = [np.arange(a, b) for a, b in zip(first[:-1], first[1:])]
+    texts += _mixed([texts[i] for i in np.flatnonzero(quality == 1)], [texts[i] for i in np.flatnonzero(quality == 0)])
+    line = np.concatenate(texts)
+    lines = Sample(np.concatenate([p.features for p in parts])[line], np.cumsum([0, *map(len, texts)]))
+    truth = np.repeat(quality, np.diff(first))[line]
     model = LineModel(np.zeros((2, lines.features.shape[1])), np.zeros((2, 2)))
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in (model.features, model.steps)]
     follows = np.ones(len(truth), bool)
@@ -181,6 +207,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int) -> LineModel | None:
     return model
 
 
+def _mixed(good: list[np.ndarray], bad: list[np.ndarray]) -> list[np.ndarray]:
+    """Lines of made-up documents, each from the halves of a good and a bad document in turn; every document takes part."""
+    out = []
+    for i in range(max(len(good), len(bad))):
+        pair = [np.array_split(lines, 2) for lines in (good[i % len(good)], bad[i % len(bad)])]
+        out.append(np.concatenate([half for halves in zip(*pair[::(-1) ** i]) for half in halves]))
+    return out
+
+
 def _fronts(first: np.ndarray) -> list[np.ndarray]:
     """The lines of all texts, one array for each place in the text."""
     size = np.diff(first)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from postlytics.llm import line_quality
-from postlytics.llm.line_quality import LineModel, Lines, decode, judge_quality
+from postlytics.llm.line_quality import LineModel, Lines, decode, good_documents, judge_quality, train
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TEXTS = [None, "", "\n", "a\n\na\n", "one two\tthree\r\none two\tthree\r\n x ", "é#| " * 30, "a b c d e f a b c d e g " * 2,
@@ -49,6 +49,31 @@ def test_separates_documents_it_was_not_trained_on(spark, sf001):
     assert good > 0.97 and bad < 0.35, (good, bad)
 
 
+def test_label_changes_within_a_document(spark):
+    """Made-up prose and shouted symbols, trained on documents of one kind each."""
+    prose = "The river rose after a week of rain and the lower road was closed {} times."
+    noise = "BUY!! NOW!! $$$ {} ### CLICK!! HERE!! %%% WIN!!"
+    rows = [(i, "\n".join((prose if i % 3 else noise).format(i * 10 + j) for j in range(1 + i % 7))) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train(docs, docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality"), 1000)
+    good, bad = ([line.format(i) for i in range(3)] for line in (prose, noise))
+    mixed = {"\n".join(good + bad): [1, 1, 1, 0, 0, 0], "\n".join(bad + good): [0, 0, 0, 1, 1, 1],
+             "\n".join(x for pair in zip(good, bad) for x in pair): [1, 0, 1, 0, 1, 0]}
+    for text, labels in mixed.items():
+        assert decode(model, Lines(pa.array([text]))).tolist() == labels
+
+
+def test_good_documents_are_those_judged_good(spark, sf0001):
+    docs, labels = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("documents", "labels"))
+    odd = spark.createDataFrame([(None, "a b c d e f g h i j k"), (None, None), (1, "")], "doc_id long, text string")
+    docs = docs.unionByName(odd, allowMissingColumns=True).withColumn("n_words", F.lit("clash"))
+    good = good_documents(docs, labels)
+    assert good.columns == docs.columns
+    kept = judge_quality(docs, labels).where("kept")
+    assert sorted(str(r.doc_id) for r in good.collect()) == sorted(str(r.doc_id) for r in kept.collect())
+    assert good_documents(docs.where("false"), labels).count() == 0
+
+
 def test_without_labels_only_the_counts_decide(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, None), (3, "a")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
