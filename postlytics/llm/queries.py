@@ -78,7 +78,7 @@ def class_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes."""
-    return mix_sources(_table(spark, base, "documents")).drop("in_pass", "start")
+    return mix_sources(_table(spark, base, "documents")).drop("in_pass")
 
 
 def token_files(spark: SparkSession, base: str) -> DataFrame:
@@ -86,10 +86,10 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
     return tokens_of(_table(spark, base, "documents"))
 
 
-def tokens_of(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write the ids of all documents to new files in the shared folder and read them back."""
+def tokens_of(docs: DataFrame, **options) -> DataFrame:
+    """Write the ids of all documents to new files in the shared folder and read them back; takes the options of ``write_tokens``."""
     path = shared_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, **options)
     return read_tokens(docs.sparkSession, path, with_ids=False)
 
 

@@ -1,7 +1,7 @@
 """Token ids of documents in compressed binary files.
 
-Documents are put in the order of their ids and split into blocks. The ids of
-a block are compressed by Re-Pair: the most frequent pairs of neighbouring
+Documents are put in the order of their ids, or left in their own order, and
+split into blocks. The ids of a block are compressed by Re-Pair: the most frequent pairs of neighbouring
 symbols are replaced by new symbols, again and again. A block keeps the pair
 and the length behind each new symbol, and where each document starts, so any
 document can be decoded without the rest of its block.
@@ -45,19 +45,22 @@ FORMAT = ("shard long, block long, doc_ids array<long>, n_tokens array<long>, n_
           "base int, rules binary, lengths binary, symbols binary")
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID, by_id: bool = True) -> None:
     """Encode all texts and write them to a new folder ``path``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``tokenizer`` is a file of the tokenizers library. Every document ends
     with ``end_id``; a null or empty text has only that. Rows that repeat a
-    doc_id stand next to each other.
+    doc_id stand next to each other. Without ``by_id``, rows are not moved:
+    each partition becomes a shard with the rows in the order they have there,
+    as suits documents that have been shuffled or mixed for training.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.select("doc_id", "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = docs.repartitionByRange(size // SHARD_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
+    if by_id:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        docs = docs.repartitionByRange(size // SHARD_BYTES + 1, "doc_id").sortWithinPartitions("doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _encoder(definition.value)
@@ -71,7 +74,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_I
                 "n_tokens": size.tolist(), "n_symbols": first.tolist(), "total": int(size.sum()), "base": base,
                 "rules": rules.tobytes(), "lengths": _lengths(rules, base).tobytes(), "symbols": symbols.tobytes()}], schema=_schema())
 
-    ordered.mapInArrow(encode, FORMAT).write.parquet(path)
+    docs.mapInArrow(encode, FORMAT).write.parquet(path)
 
 
 def _schema() -> pa.Schema:

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from postlytics.llm.mixing import mix_sources, mixed_documents
+from postlytics.llm.mixing import mix_sources, mixed_documents, source_slots
 
 
 def targets(sizes, weights=(3, 1, 2)):
@@ -56,12 +56,25 @@ def test_small_sources_of_a_large_corpus_meet_their_targets(spark):
 
 def test_any_stretch_of_the_mix_keeps_the_shares(spark):
     docs = spark.range(900).selectExpr("id AS doc_id", "concat('s', if(id < 600, 0, id % 3)) AS source", "repeat('w ', 10) AS text")
-    order = [r.source for r in mixed_documents(docs).collect()]
+    order = [r.source for r in mixed_documents(docs, block=10).collect()]
     for at in range(0, len(order) - 100, 50):
         for source in set(order):
             assert order[at:at + 100].count(source) == pytest.approx(100 * order.count(source) / len(order), abs=3)
 
 
+def test_slots_follow_golden_ratio_points(spark):
+    shares = {"a": 0.5, "b": 0.125, "c": 0.375}
+    targets = spark.createDataFrame([(k, 800 * v) for k, v in shares.items()] + [("none", 0.0)], "key string, target double")
+    got, seen = sorted(source_slots(targets, 9000).collect()), defaultdict(int)
+    assert [r.slot for r in got] == list(range(9000))
+    for r in got:
+        point = (r.slot + 0.5) * (5 ** 0.5 - 1) / 2 % 1
+        assert r.key == ("a" if point < 0.5 else "b" if point < 0.625 else "c")
+        assert r.block == seen[r.key]
+        seen[r.key] += 1
+        assert abs(seen[r.key] - (r.slot + 1) * shares[r.key]) < 4
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     docs = spark.createDataFrame(rows(), "doc_id long, source string, text string")
     counts = defaultdict(int)

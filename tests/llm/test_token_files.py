@@ -42,6 +42,13 @@ def test_files_hold_the_ids_of_whole_texts(spark, texts, scratch, monkeypatch):
     assert read_document(block, 2).tolist() == got[block["doc_ids"][2]].ids
 
 
+def test_files_can_keep_the_order_of_the_rows(spark, scratch):
+    rows = [((i * 7) % 100, f"text {i}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    write_tokens(docs, tokenizer(), f"{scratch}/own-order", by_id=False)
+    assert [r.doc_id for r in read_tokens(spark, f"{scratch}/own-order").orderBy("start").collect()] == [i for i, _ in rows]
+
+
 def test_grammar_shortens_and_restores():
     pick = np.random.default_rng(4)
     ids = np.concatenate([np.tile([7, 7, 7, 1, 2], 4000), pick.integers(0, 40, 30_000)]).astype(np.int32)
