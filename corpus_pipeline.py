@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept and returns what
 goes on; the last returns the index of the token files. ``run`` applies them
 in order and writes each result to the shared folder, so that a failed run
 loses one stage at most.
+
+Documents have an id each. Those without one are judged like all others by the
+quality rules, but cannot be matched with others: they count as neither near
+duplicates nor contaminated. The mix leaves them out.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm.contamination import find_contamination, is_contaminated
-from postlytics.llm.line_quality import judge_quality
+from postlytics.llm.line_quality import good_documents
 from postlytics.llm.mixing import mixed_documents
 from postlytics.llm.near_duplicates import near_duplicate_classes
 from postlytics.llm.queries import tokens_of
@@ -21,20 +25,18 @@ from postlytics.llm.tables import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates, the one with the smallest id."""
-    return docs.join(near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    clean = found.where(~is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct()
-    return docs.join(clean, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids of all documents; returns where each document's ids stand."""
-    return tokens_of(docs)
+    """Write the token ids of all documents in the order of the mix; returns where each document's ids stand."""
+    return tokens_of(docs, by_id=False)
 
 
 STAGES = [
