@@ -57,11 +57,12 @@ def polarity_model_train(spark: SparkSession, base: str, model_path: str | None
     return train_model(spark, base, model_path)[1]
 
 
-def load_or_train(spark: SparkSession, base: str, model_path: str | None = None) -> PipelineModel:
+def load_model(spark: SparkSession, base: str, model_path: str | None = None) -> PipelineModel:
+    """The model saved by the training job."""
     path = model_path or default_model_path(spark, base)
-    if model_path is not None or path_exists(spark, path):
-        return PipelineModel.load(path)
-    return train_model(spark, base, path)[0]
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no sentiment model at {path}: run polarity_model_train first")
+    return PipelineModel.load(path)
 
 
 def score_posts(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -72,11 +73,10 @@ def score_posts(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def polarity_model_score(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Model label and polarity of every kept post record.
 
-    Only loads a saved model. Without an explicit path it uses the model
-    saved for this base folder, running the training job first if none has
-    been saved yet.
+    Only loads a saved model: the one at ``model_path``, or else the one
+    that the training job saved for this base folder.
     """
-    model = load_or_train(spark, base, model_path)
+    model = load_model(spark, base, model_path)
     k = one_per_record(kept_posts(spark, base).select("record_id", "clean"))
     return score_posts(model, k).select("record_id", "label", "polarity")
 

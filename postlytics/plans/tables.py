@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from postlytics.config import TOPIC_ALL, to_utc, ts_literal
 from postlytics.operators.posts import one_per_record
 from postlytics.plans.frames import parsed
-from postlytics.plans.posts import _first_record_per_post, decode_posts, deleted_ids
+from postlytics.plans.leaderboards import token_occurrences
+from postlytics.plans.posts import _first_record_per_post, decode_posts, deleted_ids, geo_routing
+from postlytics.plans.sentiment import located_sentiment_feed
 from postlytics.plans.frames import posts as decoded
 from postlytics.streaming.store import numbered_folders as _numbered
 from postlytics.streaming.store import write_batch
@@ -82,6 +84,29 @@ def decode_job(spark: SparkSession, base: str, posts_root: str, rejects_root: st
             append_new(spark, rejects, rejects_root, ["record_id"], REJECTS_SCHEMA))
 
 
+GEO_TOPIC_SCHEMA = "record_id bigint, ts timestamp, value string"
+OCCURRENCES_SCHEMA = "record_id bigint, pos int, ts timestamp, screen_name string, kind string, token string"
+LOCATED_FEED_SCHEMA = "record_id bigint, ts timestamp, lon double, lat double, source string, polarity double, label string"
+
+
+def route_geotagged(spark: SparkSession, base: str, topic_root: str) -> int:
+    """Append the landed records with exact coordinates to the folder of the
+    geotagged topic, each once. Returns how many were new."""
+    return append_new(spark, geo_routing(spark, base), topic_root, ["record_id"], GEO_TOPIC_SCHEMA)
+
+
+def store_occurrences(spark: SparkSession, base: str, occurrences_root: str) -> int:
+    """Append the hashtags and mentions of landed posts to the table that
+    counts and reports share, each once. Returns how many were new."""
+    return append_new(spark, token_occurrences(spark, base), occurrences_root, ["record_id", "pos"], OCCURRENCES_SCHEMA)
+
+
+def append_located_feed(spark: SparkSession, base: str, feed_root: str) -> int:
+    """Append the landed posts with a point or place to the located sentiment
+    feed, each once. Returns how many were new."""
+    return append_new(spark, located_sentiment_feed(spark, base), feed_root, ["record_id"], LOCATED_FEED_SCHEMA)
+
+
 def publish_snapshot(board: DataFrame, root: str, snapshot_id: int) -> bool:
     """Write a leaderboard (or several, e.g. both kinds' arrays) as one
     snapshot folder; an empty board publishes nothing, so readers keep the

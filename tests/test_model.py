@@ -35,9 +35,15 @@ def test_scoring_loads_saved_model(spark, trained):
     assert labels <= {"very positive", "positive", "neutral", "negative", "very negative"}
 
 
+def test_scoring_does_not_train(spark, sf0001, tmp_path):
+    with pytest.raises(FileNotFoundError, match="polarity_model_train"):
+        model.polarity_model_score(spark, sf0001, str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()
+
+
 def test_same_text_same_score(spark, trained):
     base, path, _ = trained
-    m = model.load_or_train(spark, base, path)
+    m = model.load_model(spark, base, path)
     rows = spark.createDataFrame([(1, "great day #x"), (2, "great day #x"), (3, "awful queue")],
                                  "record_id long, clean string")
     out = {r.record_id: (r.label, r.polarity) for r in model.score_posts(m, rows).collect()}

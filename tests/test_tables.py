@@ -7,7 +7,7 @@ import json
 
 from postlytics.plans import tables as T
 from postlytics.plans.sentiment import feed_backfill
-from tests.tables import IN_BOX, payload, utc, write_post_log
+from tests.tables import IN_BOX, RING_IN, payload, utc, write_lexicon, write_post_log
 
 
 def test_decode_job_is_idempotent(spark, sf0001, tmp_path):
@@ -18,6 +18,25 @@ def test_decode_job_is_idempotent(spark, sf0001, tmp_path):
     assert T.read_parts(spark, posts_root, T.POSTS_SCHEMA).count() == first[0]
 
 
+def test_appending_jobs_add_each_row_once(spark, tmp_path):
+    """Made-up posts land in two deliveries, the second of which repeats a record."""
+    def post(record, text, **where):
+        return record, "posts_all", utc("2026-03-03 10:00:00"), payload(record, text, **where)
+
+    deliveries = [str(tmp_path / "first"), str(tmp_path / "second")]
+    write_post_log(deliveries[0], [post(1, "great #day with @ann", point=IN_BOX), post(2, "only a place #day", ring=RING_IN)])
+    write_post_log(deliveries[1], [post(1, "great #day with @ann", point=IN_BOX), post(3, "awful @bob", point=IN_BOX)])
+    for base in deliveries:
+        write_lexicon(base)
+    jobs = {T.route_geotagged: (T.GEO_TOPIC_SCHEMA, [1, 1, 0], [1, 3]),
+            T.store_occurrences: (T.OCCURRENCES_SCHEMA, [3, 1, 0], [1, 1, 2, 3]),
+            T.append_located_feed: (T.LOCATED_FEED_SCHEMA, [2, 1, 0], [1, 2, 3])}
+    for job, (schema, added, records) in jobs.items():
+        root = str(tmp_path / job.__name__)
+        assert [job(spark, base, root) for base in [*deliveries, deliveries[0]]] == added
+        assert sorted(r.record_id for r in T.read_parts(spark, root, schema).collect()) == records
+
+
 def test_replace_feed_range_keeps_other_ranges(spark, sf001, tmp_path):
     root = str(tmp_path / "feed")
     whole = feed_backfill(spark, sf001)
