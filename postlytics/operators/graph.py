@@ -82,6 +82,9 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
     Min-label propagation over both edge directions, followed each round by
     pointer jumping (a node takes its label's label), so long chains close
     in a logarithmic number of rounds. Stops when no label changes.
+
+    The joins are merge joins, as broadcasts would bring the labels to the
+    driver several times a round.
     """
     shared_root(edges.sparkSession)
     both = (edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
@@ -89,12 +92,12 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
             .where(F.col("u") != F.col("v")).distinct().checkpoint())
     labels = nodes_of(edges, a, b).select("node", F.col("node").alias("label")).checkpoint()
     while True:
-        spread = both.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
+        spread = both.join(labels.withColumnRenamed("node", "u").hint("merge"), "u").select(F.col("v").alias("node"), "label")
         best = labels.union(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (best.join(best.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left")
+        jumped = (best.join(best.select(F.col("node").alias("label"), F.col("label").alias("_ll")).hint("merge"), "label", "left")
                   .select("node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")))
         new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_prev"), "node")
+        changed = (new.join(labels.withColumnRenamed("label", "_prev").hint("merge"), "node")
                    .where(F.col("label") != F.col("_prev")).limit(1).count())
         labels = new
         if changed == 0:

@@ -43,6 +43,21 @@ def test_pagerank_with_dangling_nodes(spark):
         assert abs(got[k] - v) < 1e-9
 
 
+def test_component_labels_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def kept(df):
+        done = checkpoint(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(frame, "checkpoint", kept)
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(20)], "src long, dst long"))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_equal_union_find(spark):
     rnd = random.Random(7)
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
