@@ -75,3 +75,15 @@ def test_words_encoded_together_equal_whole_texts():
         found = encoder(texts)
         for text, ids in zip(texts, found):
             assert np.frombuffer(ids, np.int32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_encoder_forgets_words_but_stays_right(monkeypatch):
+    """Made-up words, more than an encoder remembers, with line breaks and marks inside."""
+    monkeypatch.setattr(token_files, "_HELD", 500)
+    with open(tokenizer(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    for start in range(0, 3000, 300):
+        texts = [" ".join(f"w{i * i}x.\nY{i}" for i in range(start + j, start + j + 200)) + mark for j, mark in enumerate(("", "\n", "\n\nend", " \nz", " l'été"))]
+        for text, ids in zip(texts, encoder(texts)):
+            assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) <= 1000 and len(encoder.words) == len(encoder.sizes) and len(encoder.ids) == encoder.sizes.sum()
