@@ -18,15 +18,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # A record_id holds a partition's number above this many bits, and the place in the partition below.
 OFFSET_BITS = 40
 # Stretches of this many records go to the lanes of a partition in turn, so that a busy partition is no single task.
+# There are many more lanes than tasks, so that the tasks of a large micro-batch get about equal shares.
 _STRETCH = 1024
-LANES = 16
+LANES = 256
 
 
 def first_deliveries(records: DataFrame, lanes: int = LANES) -> DataFrame:
     """The records of a stream whose record_id was not seen before, however late they come.
 
     Columns and values stay as they are, invalid text included. ``record_id``
-    must not be null. ``lanes`` can't change once a stream has run.
+    must not be null. ``lanes`` can't change once a stream has run; the state
+    keeps their number, and a stream that goes on with another one fails.
     """
     types = dict(records.dtypes)
     # Times and texts pass through Python as numbers and bytes, which keeps them exact.
@@ -40,15 +42,18 @@ def first_deliveries(records: DataFrame, lanes: int = LANES) -> DataFrame:
     schema = ", ".join(f"`{c}` {packed.get(kind, kind)}" for c, kind in types.items())
 
     def keep_new(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ranges = np.frombuffer(state.get[0], np.int64).reshape(-1, 2) if state.exists else np.zeros((0, 2), np.int64)
+        seen, before = state.get if state.exists else (b"", lanes)
+        if before != lanes:
+            raise ValueError(f"the stream began with {before} lanes, not {lanes}")
+        ranges = np.frombuffer(seen, np.int64).reshape(-1, 2)
         for frame in frames:
             at = frame["record_id"].to_numpy() & ((1 << OFFSET_BITS) - 1)
             # Counted within the lane, the lane's stretches follow each other without gaps.
             new, ranges = add_to_ranges(ranges, at // (_STRETCH * lanes) * _STRETCH + at % _STRETCH)
             yield frame.loc[new, list(types)]
-        state.update((ranges.tobytes(),))
+        state.update((ranges.tobytes(), lanes))
 
-    kept = grouped.applyInPandasWithState(keep_new, schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    kept = grouped.applyInPandasWithState(keep_new, schema, "seen binary, lanes int", "append", GroupStateTimeout.NoTimeout)
     return kept.select(*(unpack.get(kind, F.col)(c).alias(c) for c, kind in types.items()))
 
 

@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from postlytics.streaming.raw_ingest import start_broker_ingest
-from postlytics.streaming.seen import add_to_ranges
+from postlytics.streaming.seen import add_to_ranges, first_deliveries
 from postlytics.streaming.sources import MESSAGE_SCHEMA, broker_records, broker_stream
 
 AT = datetime(2026, 3, 8, 12, 0, 0, 123456)
@@ -44,6 +46,34 @@ def test_each_message_lands_once_across_restarts(spark, scratch):
     assert state < 500  # over 3000 messages
 
 
+def _first_deliveries(spark, scratch, **lanes):
+    """Records of the next micro-batch by task."""
+    shares = []
+    records = first_deliveries(spark.readStream.schema("record_id long").parquet(f"{scratch}/landing"), **lanes)
+    query = records.writeStream.foreachBatch(lambda rows, _: shares.extend(rows.groupBy(F.spark_partition_id()).count().collect()))
+    query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return [share["count"] for share in shares]
+
+
+def test_tasks_share_a_large_batch_about_equally(spark, scratch):
+    spark.range(400_000).selectExpr("id as record_id").write.parquet(f"{scratch}/landing")
+    spark.conf.set("spark.sql.shuffle.partitions", 12)
+    try:
+        shares = _first_deliveries(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    assert sum(shares) == 400_000 and len(shares) == 12 and max(shares) < 2 * 400_000 / 12
+
+
+def test_a_stream_keeps_its_lanes(spark, scratch):
+    for start, lanes in ((0, 8), (2000, 8), (0, 16)):
+        spark.range(start, start + 3000).selectExpr("id as record_id").write.mode("append").parquet(f"{scratch}/landing")
+        if lanes == 8:
+            assert sum(_first_deliveries(spark, scratch, lanes=lanes)) == (3000 if start == 0 else 2000)
+    with pytest.raises(Exception, match="began with 8 lanes"):
+        _first_deliveries(spark, scratch, lanes=16)
+
+
 def test_numbers_that_do_not_fit_fail(spark):
     wide = spark.createDataFrame([(None, b"", "posts_all", 1 << 15, 1, AT)], MESSAGE_SCHEMA)
     with pytest.raises(Exception, match="out of range"):
