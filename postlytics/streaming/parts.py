@@ -95,7 +95,8 @@ class PartTable:
     def _read(self, spark: SparkSession, newest: int, parts: Sequence[str] | None = None) -> DataFrame:
         wanted = F.lit(True) if parts is None else F.col("in_part").isin(list(parts))
         batches = self._load(spark, "batches", "batch_id").where(wanted & (F.col("batch_id") <= newest))
-        current = spark.createDataFrame([(part, *at) for part, at in self._current(spark).items()], "in_part string, rewrite bigint, upto bigint")
+        # One row for each rewritten part. Sent to all tasks, as a join by part would bring the rows of a whole part to one task.
+        current = F.broadcast(spark.createDataFrame([(part, *at) for part, at in self._current(spark).items()], "in_part string, rewrite bigint, upto bigint"))
         rewritten = self._load(spark, "rewrites", "rewrite").where(wanted).join(current, ["in_part", "rewrite"], "left_semi").drop("rewrite")
         batches = batches.join(current, "in_part", "left")
         # The stream may come late to a row that a rewrite already took from the stream's source.

@@ -48,6 +48,15 @@ def test_rewrite_replaces_parts_and_takes_later_batches(spark, table):
     assert [k for k, _ in rows(table.read(spark))] == [1, 4, 9, 10, 11]
 
 
+def test_a_part_is_not_read_by_one_task(spark, table):
+    table.append(numbers(spark, *((k, 2) for k in range(50))), 0)
+    for _ in range(2):
+        read = table.read(spark)
+        assert "hashpartitioning(in_part" not in read._jdf.queryExecution().executedPlan().toString()
+        assert read.count() == 50
+        table.rewrite(spark, ["2026-03-02"], lambda held: held)
+
+
 def test_broken_off_rewrite_has_no_effect(spark, table):
     table.append(numbers(spark, (1, 2), (2, 3)), 0)
     before = rows(table.read(spark))
