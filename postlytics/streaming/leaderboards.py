@@ -125,9 +125,12 @@ class LeaderboardProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = spread(batch)
-        if self.preview is not None:
+        # A batch that the caller has persisted must stay so: outputs after this one would otherwise remove copies again.
+        own = self.preview is not None and not batch.storageLevel.useMemory
+        if own:
             batch = batch.persist()
             batch.count()
+        if self.preview is not None:
             self.preview.show("enriched", enrich_batch(batch, self.region, self.languages, self.scores), batch_id)
         # The newest arrival of the all-posts topic is observed while the pane
         # counts are written, so the clock costs no job of its own.
@@ -137,7 +140,7 @@ class LeaderboardProcessor:
         # A batch's pane counts are small; a few files per batch keep the
         # store from filling with tiny files at a 2-second trigger.
         write_slot(counts.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(self.files_per_batch), self.panes_root, batch_id % SLOTS)
-        if self.preview is not None:
+        if own:
             batch.unpersist()
         newest = clock.get.get("newest")
         self._advance_clock(spark, batch_id, newest)

@@ -14,7 +14,8 @@ from postlytics.functions.text import HASHTAG, MENTION
 from postlytics.plans.leaderboards import top_influencers, trending_hashtags
 from postlytics.plans.sentiment import sentiment_map
 from postlytics.streaming.feed import read_feed, start_sentiment_feed
-from postlytics.streaming.leaderboards import current_leaderboard, start_live_leaderboards
+from postlytics.streaming.leaderboards import LeaderboardProcessor, current_leaderboard, start_live_leaderboards
+from postlytics.streaming.preview import PreviewSink
 from postlytics.streaming.raw_ingest import read_raw_table, start_raw_ingest
 from tests.tables import IN_BOX, RING_IN, payload, utc, write_lexicon, write_post_log
 
@@ -146,3 +147,11 @@ def test_stream_app_publishes_all_outputs(spark, folders, tmp_path, capsys):
     previews = {r.stream for r in read_previews(spark, state + "/previews").collect()}
     assert previews == {"enriched", "hashtag_leaderboard", "mention_leaderboard", "sentiment"}
     assert "-- enriched, batch 0" in capsys.readouterr().out
+
+
+def test_previewed_leaderboards_keep_the_callers_batch(spark, folders, tmp_path):
+    batch = spark.read.parquet(f"{folders[1]}/post_log.parquet").repartition(spark.sparkContext.defaultParallelism).persist()
+    batch.count()
+    LeaderboardProcessor(f"{tmp_path}/boards", preview=PreviewSink(f"{tmp_path}/previews"))(batch, 0)
+    assert batch.storageLevel.useMemory
+    batch.unpersist()
